@@ -61,7 +61,8 @@ def _article_words(texts: DataFrame) -> DataFrame:
 
 
 def match_mentions(articles: DataFrame, aliases: DataFrame,
-                   carry: Sequence[str] = (), broadcast_max_rows: int = 2_000_000) -> DataFrame:
+                   carry: Sequence[str] = (), broadcast_max_rows: int = 2_000_000,
+                   combine: bool = True) -> DataFrame:
     """(Company_Name, article_id, in_title, in_body, *carry), one row per pair.
 
     ``articles`` needs article_id, title and body (plus the ``carry``
@@ -69,7 +70,8 @@ def match_mentions(articles: DataFrame, aliases: DataFrame,
     articles give one row.  When the alias table is proven small it is
     broadcast and the texts never leave their scan task; otherwise the
     word join shuffles only (article_id, word) and the texts are joined
-    back by article_id for confirmation.
+    back by article_id for confirmation.  ``combine=False`` returns the
+    confirmed (alias-level) rows before the per-pair aggregation.
     """
     keyed = keyed_aliases(aliases).select("Company_Name", "alias", "key_word")
     padded_alias = pad_spaces(F.col("alias"))
@@ -90,6 +92,8 @@ def match_mentions(articles: DataFrame, aliases: DataFrame,
         F.col("_title").contains(padded_alias).alias("in_title"),
         F.col("_body").contains(padded_alias).alias("in_body"),
     ).where(F.col("in_title") | F.col("in_body"))
+    if not combine:
+        return flagged
     agg = [F.bool_or("in_title").alias("in_title"), F.bool_or("in_body").alias("in_body")]
     agg += [F.any_value(c).alias(c) for c in carry]
     return flagged.groupBy("Company_Name", "article_id").agg(*agg)

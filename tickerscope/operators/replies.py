@@ -192,7 +192,7 @@ def series_bars(replies: DataFrame) -> DataFrame:
     volume_ok = is_digits(volume_text)
     return out.select(
         "response_id", "run_date", "request_key", "date_key",
-        F.try_to_date("date_key", F.lit("yyyy-MM-dd")).alias("Date"),
+        F.try_to_date(F.col("date_key"), "yyyy-MM-dd").alias("Date"),
         close_text.alias("adjusted_close_text"),
         volume_text.alias("volume_text"),
         decimal_text_value(close_text).alias("adjusted_close"),
@@ -222,7 +222,7 @@ def article_elements(replies: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("position"),
         a["uri"].alias("uri"), a["title"].alias("title"), a["body"].alias("body"),
         a["lang"].alias("lang"), a["url"].alias("url"), a["image"].alias("image"),
-        F.try_to_date(a["date"], F.lit("yyyy-MM-dd")).alias("date"),
+        F.try_to_date(a["date"], "yyyy-MM-dd").alias("date"),
         a["time"].alias("time"),
         a["dateTime"].try_cast("timestamp").alias("published_at"),
         a["sentiment"].try_cast("double").alias("sentiment"),

@@ -184,3 +184,32 @@ def approx_name_matches(companies: DataFrame, listings: DataFrame,
     return out.select("Company_Name", "Company_ID", "Stock_Symbol",
                       F.col("score").alias("match_score")).distinct()
 
+
+
+def unresolved_companies(companies: DataFrame, listings: DataFrame, responses: DataFrame,
+                         run_date=DEFAULT_RUN) -> DataFrame:
+    """Valid company rows that neither source resolves, with their reply status."""
+    rows = valid_company_rows(companies)
+    keys = ["Company_Name", "Company_ID"]
+    by_listings = resolve_symbols_from_listings(companies, listings).select(*keys).distinct()
+    by_replies = resolve_symbols_from_replies(companies, responses, run_date).select(*keys) \
+        .distinct()
+    left = rows.join(by_listings, keys, "left_anti").join(by_replies, keys, "left_anti")
+    report = symbol_refresh_report(companies, responses, run_date) \
+        .select("Company_ID", F.col("status").alias("reply_status"))
+    return left.join(report, "Company_ID", "left").select("Company_Name", "Company_ID",
+                                                          "reply_status")
+
+
+def symbol_map_changes(companies: DataFrame, responses: DataFrame, symbols: DataFrame,
+                       run_date=DEFAULT_RUN) -> DataFrame:
+    """Pairs added by a fresh resolution, and stored pairs it no longer returns."""
+    keys = ["Company_ID", "Stock_Symbol"]
+    fresh = resolve_symbols_from_replies(companies, responses, run_date).select(*keys).distinct()
+    stored = symbols.where(is_valid_key("Stock_Symbol")).select(*keys).distinct()
+    added = fresh.join(stored, keys, "left_anti").withColumn("change", F.lit("added"))
+    answered = symbol_refresh_report(companies, responses, run_date) \
+        .where(F.col("status").isin("ok", "empty")).select("Company_ID")
+    dropped = stored.join(fresh, keys, "left_anti").join(answered, "Company_ID", "left_semi") \
+        .withColumn("change", F.lit("dropped"))
+    return added.unionByName(dropped)
