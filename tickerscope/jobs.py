@@ -342,3 +342,8 @@ def ticker_company_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def reply_status(spark: SparkSession, base: str) -> DataFrame:
     return rp.reply_status(Tables(spark, base).responses)
+
+
+def sentiment_for_unscored_articles(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.sentiment import sentiment_for_unscored_articles as estimate
+    return estimate(Tables(spark, base).articles)
