@@ -77,17 +77,21 @@ def without_sources(articles: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def eligible_articles(articles: DataFrame, blacklist: DataFrame, as_of=DEFAULT_AS_OF,
                       days: int = LOOKBACK_DAYS, is_duplicate: bool | None = None,
+                      has_duplicate: bool | None = None, has_event: bool | None = None,
                       rank_band: tuple[int, int] | None = None) -> DataFrame:
     """Articles any company search may return.
 
-    ``is_duplicate`` (True/False) keeps only articles with that flag;
-    ``rank_band`` (lo, hi) keeps source rank percentiles in [lo, hi], an
-    unranked source then being ineligible.  Identical repeats are not yet
-    removed; the mention aggregation does that.
+    The three flags (``None`` keeps all, True/False selects) filter on
+    is_duplicate, has_duplicate and has_event; ``rank_band`` (lo, hi) keeps
+    source rank percentiles in [lo, hi], an unranked source then being
+    ineligible.  Identical repeats are not yet removed; the mention
+    aggregation does that.
     """
     out = window_articles(articles, as_of, days)
-    if is_duplicate is not None:
-        out = out.where(F.col("is_duplicate") == F.lit(is_duplicate))
+    for flag, value in (("is_duplicate", is_duplicate), ("has_duplicate", has_duplicate),
+                        ("has_event", has_event)):
+        if value is not None:
+            out = out.where(F.col(flag) == F.lit(value))
     if rank_band is not None:
         lo, hi = rank_band
         out = out.where(F.col("source_rank_percentile").between(lo, hi))
@@ -107,24 +111,32 @@ def news_mentions(watchlist: DataFrame, blacklist: DataFrame, articles: DataFram
     """Mentions of watched companies among eligible articles, uncapped."""
     carry = tuple(dict.fromkeys(("date_time", *carry)))
     needed = ["article_id", "title", "body", "date", "lang", "data_type", "source_uri",
-              "is_duplicate", "source_rank_percentile", *carry]
+              *[f for f in ("is_duplicate", "has_duplicate", "has_event") if eligibility.get(f)
+                is not None],
+              *(["source_rank_percentile"] if eligibility.get("rank_band") else []), *carry]
     elig = eligible_articles(articles.select(*dict.fromkeys(needed)), blacklist, as_of,
                              **eligibility)
     return match_mentions(elig, company_aliases(watchlist), carry=carry)
 
 
-def rank_news(mentions: DataFrame, n: int | None = PAGE_SIZE) -> DataFrame:
-    """news_rank per company: newest date_time first (NULL last), then article_id."""
+def rank_news(mentions: DataFrame, n: int | None = PAGE_SIZE, page: int = 1) -> DataFrame:
+    """news_rank per company: newest date_time first (NULL last), then article_id.
+
+    Keeps page ``page`` of ``n`` ranks per company (``n=None``: all ranks).
+    """
     order = [F.col("date_time").desc_nulls_last(), F.col("article_id").asc()]
-    return top_n_per_group(mentions, ["Company_Name"], order, n, "news_rank")
+    if n is None:
+        return top_n_per_group(mentions, ["Company_Name"], order, None, "news_rank")
+    ranked = top_n_per_group(mentions, ["Company_Name"], order, n * page, "news_rank")
+    return ranked.where(F.col("news_rank") > n * (page - 1)) if page > 1 else ranked
 
 
 def watchlist_news(watchlist: DataFrame, blacklist: DataFrame, articles: DataFrame,
                    as_of=DEFAULT_AS_OF, n: int = PAGE_SIZE, carry: Sequence[str] = (),
-                   **eligibility) -> DataFrame:
-    """Per company the ``n`` newest eligible articles mentioning it."""
-    ranked = rank_news(news_mentions(watchlist, blacklist, articles, as_of, carry, **eligibility), n)
-    return ranked
+                   page: int = 1, **eligibility) -> DataFrame:
+    """Per company the ``n`` newest eligible articles mentioning it (page ``page``)."""
+    mentions = news_mentions(watchlist, blacklist, articles, as_of, carry, **eligibility)
+    return rank_news(mentions, n, page)
 
 
 def watchlist_news_top100(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
