@@ -85,3 +85,14 @@ def test_is_valid_key(spark, value, expected):
 def test_date_literal_types():
     from tickerscope.plans.news import window_bounds
     assert window_bounds("2024-03-01") == (dt.date(2024, 1, 31), dt.date(2024, 3, 1))
+
+
+def test_snapshot_write_refuses_empty_table_and_keeps_old(spark, tmp_path):
+    from tickerscope.sources import csv_files
+    path = str(tmp_path / "snap")
+    df = spark.createDataFrame([("NA", "007", "")], "a string, b string, c string")
+    csv_files.write_csv(df, path)
+    with pytest.raises(csv_files.EmptySnapshotError):
+        csv_files.write_csv(df.where("false"), path)
+    back = csv_files.read_csv(spark, path, csv_files.string_schema(["a", "b", "c"])).collect()
+    assert [tuple(r) for r in back] == [("NA", "007", "")]
