@@ -11,3 +11,37 @@ def test_watchlist_news_top100_matches_reference_sql(spark, sf_mid):
     ref = duck(sf_mid).execute(reference_sql("watchlist_news_top100")).fetchall()
     assert len(got) > 0
     assert_same_bag(got, ref)
+
+
+def test_mention_join_shuffle_path_equals_broadcast_path(spark, sf_mid):
+    from tickerscope.operators.mentions import company_aliases, match_mentions
+    t = Tables(spark, sf_mid)
+    arts = t.articles.select("article_id", "title", "body")
+    aliases = company_aliases(t.watchlist)
+    small = match_mentions(arts, aliases).collect()
+    shuffled = match_mentions(arts, aliases, broadcast_max_rows=0, key_word_max_rows=0).collect()
+    assert len(small) > 0
+    assert_same_bag(small, shuffled)
+
+
+def test_mention_rules_on_built_rows(spark):
+    # Made-up watchlist and articles covering the whole-word rules.
+    from tickerscope.operators.mentions import company_aliases, match_mentions
+    watch = spark.createDataFrame(
+        [("Acme Motors", "Acme", "ACM Group"), ("Globex", "", None), ("Müller & Söhne", None, "Mueller"),
+         ("Acme Motors", "N/A", "acme-motors")],
+        "Company_Name string, Alternative_Company_Name_1 string, Alternative_Company_Name_2 string")
+    arts = spark.createDataFrame([
+        (1, "ACME rises", None),
+        (2, None, "News about (acme)'s plant"),
+        (3, "Acmeology", "acmeology wins"),
+        (4, "Shares of ACM", "Group results"),
+        (5, "Acme and Globex", "globex"),
+        (6, "Müller & Söhne", ""),
+        (6, "Müller & Söhne", ""),
+    ], "article_id bigint, title string, body string")
+    got = {(r.Company_Name, r.article_id): (r.in_title, r.in_body)
+           for r in match_mentions(arts, company_aliases(watch)).collect()}
+    assert got == {("Acme Motors", 1): (True, False), ("Acme Motors", 2): (False, True),
+                   ("Acme Motors", 5): (True, False), ("Globex", 5): (True, True),
+                   ("Müller & Söhne", 6): (True, False)}

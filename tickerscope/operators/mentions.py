@@ -61,16 +61,17 @@ def _article_words(texts: DataFrame) -> DataFrame:
 
 
 def match_mentions(articles: DataFrame, aliases: DataFrame,
-                   carry: Sequence[str] = (), broadcast_max_rows: int = 2_000_000,
-                   combine: bool = True) -> DataFrame:
+                   carry: Sequence[str] = (), broadcast_max_rows: int = 500_000,
+                   combine: bool = True, key_word_max_rows: int = 5_000_000) -> DataFrame:
     """(Company_Name, article_id, in_title, in_body, *carry), one row per pair.
 
     ``articles`` needs article_id, title and body (plus the ``carry``
     columns, which must be equal for equal article_id); identical repeated
     articles give one row.  When the alias table is proven small it is
     broadcast and the texts never leave their scan task; otherwise the
-    word join shuffles only (article_id, word) and the texts are joined
-    back by article_id for confirmation.  ``combine=False`` returns the
+    article words are first cut to the aliases' key words, the word join
+    shuffles only (article_id, word), and the texts are joined back by
+    article_id for confirmation (AQE splits a hot word's partition).  ``combine=False`` returns the
     confirmed (alias-level) rows before the per-pair aggregation.
     """
     keyed = keyed_aliases(aliases).select("Company_Name", "alias", "key_word")
@@ -81,8 +82,13 @@ def match_mentions(articles: DataFrame, aliases: DataFrame,
         words = _article_words(texts)
         cand = words.join(F.broadcast(keyed), words["_word"] == keyed["key_word"])
     else:
+        # Only words that key some alias leave the scan task: the distinct key
+        # words (bounded by the vocabulary) filter the exploded words map-side.
+        key_words = keyed.select(F.col("key_word").alias("_word")).distinct()
+        key_words = F.broadcast(key_words) if fits_broadcast(key_words, key_word_max_rows) \
+            else key_words
         words = _article_words(texts.select("article_id", "_title", "_body")) \
-            .select("article_id", "_word").distinct()
+            .select("article_id", "_word").join(key_words, "_word", "left_semi").distinct()
         hits = words.join(keyed, words["_word"] == keyed["key_word"]) \
             .select("article_id", "Company_Name", "alias")
         cand = hits.join(texts.dropDuplicates(["article_id"]), "article_id")
