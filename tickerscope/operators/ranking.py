@@ -32,3 +32,22 @@ def latest_per_key(df: DataFrame, key_cols: Sequence[str], version_cols: Sequenc
     packed = F.max(F.struct(*[F.col(c) for c in version_cols], *[F.col(c) for c in value_cols]))
     out = df.groupBy(*key_cols).agg(packed.alias("_v"))
     return out.select(*key_cols, *[F.col("_v")[c].alias(c) for c in [*version_cols, *value_cols]])
+
+
+def latest_versions_top_n(df: DataFrame, group_col: str, item_col: str, version_col: str,
+                          n: int | None) -> DataFrame:
+    """Per group, the n greatest items, each at its greatest version.
+
+    Both windows are clustered by ``group_col``, so one shuffle serves both;
+    ``dense_rank() <= n`` keeps all versions of the n latest items and gets
+    a partial limit before the shuffle, then ``row_number() = 1`` per item
+    keeps its latest version (identical copies collapse to one).
+    """
+    items = Window.partitionBy(group_col).orderBy(F.col(item_col).desc())
+    versions = Window.partitionBy(group_col, item_col).orderBy(F.col(version_col).desc())
+    ranked = df.withColumn("_item_rank", F.dense_rank().over(items))
+    if n is not None:
+        ranked = ranked.where(F.col("_item_rank") <= n)
+    latest = ranked.withColumn("_version", F.row_number().over(versions)) \
+        .where(F.col("_version") == 1).drop("_version")
+    return latest.withColumnRenamed("_item_rank", "item_rank")

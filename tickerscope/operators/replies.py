@@ -79,61 +79,72 @@ def mark_chosen(responses: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- shapes
 
-def _status(payload: Column, keys: Column, checks: list[tuple[Column, str]]) -> Column:
-    expr = F.when(payload.isNull(), "no_response").when(keys.isNull(), "malformed")
-    for cond, status in checks:
+def _status(payload: Column, elements: Column, fallback: list[tuple[Column, str]]) -> Column:
+    """Status of one payload.
+
+    ``elements`` is the root decoded with its expected type, so it is
+    non-NULL exactly when the payload is an object holding a root of the
+    right type; only payloads without it are inspected further (key lists),
+    which keeps the common case to a single parse.
+    """
+    expr = F.when(F.size(elements) > 0, "ok").when(elements.isNotNull(), "empty") \
+        .when(payload.isNull(), "no_response")
+    for cond, status in fallback:
         expr = expr.when(cond, status)
-    return expr.otherwise("ok")
+    return expr.otherwise("malformed")
 
 
 def symbol_search_shape(payload: Column) -> tuple[Column, Column]:
     """(status, array of candidate element texts)."""
-    keys = F.json_object_keys(payload)
     arr = F.from_json(payload, "struct<bestMatches: array<string>>")["bestMatches"]
-    status = _status(payload, keys, [
+    keys = F.json_object_keys(payload)
+    status = _status(payload, arr, [
+        (keys.isNull(), "malformed"),
         (~F.array_contains(keys, "bestMatches"), "missing_root"),
-        (arr.isNull(), "malformed"),
-        (F.size(arr) == 0, "empty"),
     ])
     return status, arr
 
 
 def daily_series_shape(payload: Column) -> tuple[Column, Column]:
     """(status, map date-text -> bar element text)."""
-    keys = F.json_object_keys(payload)
     series = F.from_json(payload, f"struct<`{SERIES_ROOT}`: map<string, string>>")[SERIES_ROOT]
-    status = _status(payload, keys, [
+    keys = F.json_object_keys(payload)
+    status = _status(payload, series, [
+        (keys.isNull(), "malformed"),
         (~F.array_contains(keys, SERIES_ROOT), "missing_root"),
-        (series.isNull(), "malformed"),
-        (F.size(series) == 0, "empty"),
     ])
     return status, series
 
 
 def article_search_shape(payload: Column) -> tuple[Column, Column]:
     """(status, array of article element texts)."""
+    results = F.from_json(payload, "struct<articles: struct<results: array<string>>>")[
+        "articles"]["results"]
     keys = F.json_object_keys(payload)
     articles_text = F.from_json(payload, "struct<articles: string>")["articles"]
     inner_keys = F.json_object_keys(articles_text)
-    results = F.from_json(payload, "struct<articles: struct<results: array<string>>>")[
-        "articles"]["results"]
-    status = _status(payload, keys, [
+    status = _status(payload, results, [
+        (keys.isNull(), "malformed"),
         (~F.array_contains(keys, "articles"), "missing_root"),
         (inner_keys.isNull(), "malformed"),
         (~F.array_contains(inner_keys, "results"), "missing_root"),
-        (results.isNull(), "malformed"),
-        (F.size(results) == 0, "empty"),
     ])
     return status, results
 
 
+SHAPES = {SYMBOL_SEARCH: symbol_search_shape, DAILY_SERIES: daily_series_shape,
+          ARTICLE_SEARCH: article_search_shape}
+
+
 def with_shape(replies: DataFrame, kind: str) -> DataFrame:
-    """Adds ``status`` and ``elements`` (array or map of element texts)."""
-    shape = {SYMBOL_SEARCH: symbol_search_shape, DAILY_SERIES: daily_series_shape,
-             ARTICLE_SEARCH: article_search_shape}[kind]
-    status, elements = shape(F.col("payload"))
+    """Adds ``status`` and ``elements`` (the root's elements; NULL unless usable).
+
+    Exploding ``elements`` yields rows only for usable replies, so no
+    filter on the status is needed before flattening.
+    """
+    status, elements = SHAPES[kind](F.col("payload"))
     return replies.withColumn("status", status).withColumn(
-        "elements", F.when(status == "ok", elements))
+        "elements", F.when(F.size(elements) > 0, elements))
 
 
 def reply_status(responses: DataFrame) -> DataFrame:
@@ -159,11 +170,20 @@ def reply_status(responses: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- elements
 
+def _explode(shaped: DataFrame, generator: Column, marker: str) -> DataFrame:
+    """Flatten ``elements``; replies without elements leave no row.
+
+    The outer form keeps Spark from inferring a size filter on the payload
+    parse below the generator, so each payload is decoded once.
+    """
+    out = shaped.select("response_id", "run_date", "request_key", generator)
+    return out.where(F.col(marker).isNotNull())
+
+
 def symbol_candidates(replies: DataFrame) -> DataFrame:
     """One row per bestMatches element of ``ok`` replies, with its parsed score."""
-    shaped = with_shape(replies, SYMBOL_SEARCH).where(F.col("status") == "ok")
-    exploded = shaped.select("response_id", "run_date", "request_key",
-                             F.posexplode("elements").alias("pos", "elem"))
+    shaped = with_shape(replies, SYMBOL_SEARCH)
+    exploded = _explode(shaped, F.posexplode_outer("elements").alias("pos", "elem"), "pos")
     parsed = F.from_json("elem", _ddl_struct([*CANDIDATE_FIELDS.values(), MATCH_SCORE]))
     out = exploded.withColumn("_e", parsed)
     cols = [F.col("_e")[src].alias(dst) for dst, src in CANDIDATE_FIELDS.items()]
@@ -181,9 +201,8 @@ def series_bars(replies: DataFrame) -> DataFrame:
     volume is digits only; ``reject_field``/``raw_value`` name the first
     failing field otherwise.
     """
-    shaped = with_shape(replies, DAILY_SERIES).where(F.col("status") == "ok")
-    exploded = shaped.select("response_id", "run_date", "request_key",
-                             F.explode("elements").alias("date_key", "bar"))
+    shaped = with_shape(replies, DAILY_SERIES)
+    exploded = _explode(shaped, F.explode_outer("elements").alias("date_key", "bar"), "date_key")
     bar = F.from_json("bar", _ddl_struct([ADJ_CLOSE, VOLUME]))
     out = exploded.withColumn("_b", bar)
     close_text = F.col("_b")[ADJ_CLOSE]
@@ -209,9 +228,8 @@ def article_elements(replies: DataFrame) -> DataFrame:
     Leaves are read as text; absent steps, JSON null and unparsable values
     give NULL without losing the row.
     """
-    shaped = with_shape(replies, ARTICLE_SEARCH).where(F.col("status") == "ok")
-    exploded = shaped.select("response_id", "run_date", "request_key",
-                             F.posexplode("elements").alias("pos", "elem"))
+    shaped = with_shape(replies, ARTICLE_SEARCH)
+    exploded = _explode(shaped, F.posexplode_outer("elements").alias("pos", "elem"), "pos")
     objects = exploded.where(F.json_object_keys("elem").isNotNull())
     e = F.from_json("elem", _ddl_struct(ARTICLE_FIELDS))
     parsed = objects.withColumn("_a", e)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerscope.functions.text import is_valid_key, percent_encode
 from tickerscope.operators import replies as rp
-from tickerscope.operators.ranking import latest_per_key, top_n_per_group
+from tickerscope.operators.ranking import latest_per_key, latest_versions_top_n
 
 #: Bars kept per ticker ("compact" history).
 COMPACT_BARS = 100
@@ -33,15 +33,20 @@ def valid_symbol_rows(symbols: DataFrame) -> DataFrame:
     return symbols.where(is_valid_key("Stock_Symbol")).distinct()
 
 
-def corrected_bars(bars: DataFrame) -> DataFrame:
+def corrected_bars(bars: DataFrame, values=BAR_VALUES) -> DataFrame:
     """One bar per (Stock_Symbol, Date): the version with the latest updated_at."""
-    return latest_per_key(bars, ["Stock_Symbol", "Date"], ["updated_at"], BAR_VALUES)
+    return latest_per_key(bars, ["Stock_Symbol", "Date"], ["updated_at"], values)
 
 
-def latest_bars(bars: DataFrame, n: int | None = COMPACT_BARS) -> DataFrame:
-    """Corrected bars ranked per ticker, newest first; ranks 1..n (``None``: all)."""
-    return top_n_per_group(corrected_bars(bars), ["Stock_Symbol"], [F.col("Date").desc()], n,
-                           "bar_rank")
+def latest_bars(bars: DataFrame, n: int | None = COMPACT_BARS,
+                values=("close", "adjusted_close", "volume")) -> DataFrame:
+    """Corrected bars ranked per ticker, newest first; bar_rank 1..n (``None``: all).
+
+    Only ``values`` (and the keys) are read from the scan.
+    """
+    cols = ["Stock_Symbol", "Date", "updated_at", *values]
+    out = latest_versions_top_n(bars.select(*cols), "Stock_Symbol", "Date", "updated_at", n)
+    return out.withColumnRenamed("item_rank", "bar_rank")
 
 
 def latest_bars_per_ticker(bars: DataFrame, n: int = COMPACT_BARS) -> DataFrame:
@@ -60,8 +65,8 @@ def refresh_quotes_from_bars(symbols: DataFrame, bars: DataFrame,
     rows = valid_symbol_rows(symbols)
     tickers = rows.select("Stock_Symbol").distinct()
     needed = bars.join(tickers, "Stock_Symbol", "left_semi")
-    kept = latest_bars(needed, n).where(F.col("adjusted_close").isNotNull()
-                                         & F.col("volume").isNotNull())
+    kept = latest_bars(needed, n, values=("adjusted_close", "volume")) \
+        .where(F.col("adjusted_close").isNotNull() & F.col("volume").isNotNull())
     joined = rows.join(kept.select("Stock_Symbol", "Date", "adjusted_close", "volume"),
                        "Stock_Symbol")
     return joined.select("Company_Name", "Company_ID", "Stock_Symbol", "Date",
