@@ -8,9 +8,9 @@ zeros survive a round trip.  Every read takes a declared schema.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -59,34 +59,20 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", null_text: str = "",
     """Replace the CSV dataset at ``path`` (one header per part file).
 
     NULL is written as ``null_text`` ('' gives an empty unquoted field).
-    The rows are computed once, into a staging folder created next to
-    ``path``; only when it holds data (or ``allow_empty``) does it replace
-    the snapshot, so an empty or failed refresh leaves the old one intact.
+    The rows are computed once and kept (memory, spilling to disk) while
+    the table is checked for rows and written, so an empty refresh is
+    refused before the old snapshot is touched, without computing twice.
     """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    target = Path(path)
-    fs = target.getFileSystem(conf)
-    staging = Path(target.getParent(), f".{target.getName()}.staging-{uuid.uuid4().hex}")
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (df.write.mode("errorifexists").options(**EXACT_WRITE)
+        if not allow_empty and kept.isEmpty():
+            raise EmptySnapshotError(f"refusing to replace {path} with an empty table")
+        (kept.write.mode("overwrite").options(**EXACT_WRITE)
          .option("sep", sep).option("nullValue", null_text)
          .option("timestampFormat", TIMESTAMP_FORMAT).option("dateFormat", DATE_FORMAT)
-         .csv(staging.toString()))
-        header_bytes = len((sep.join(df.columns) + "\n").encode("utf-8"))
-        has_rows = any(st.getPath().getName().startswith("part-") and st.getLen() > header_bytes
-                       for st in fs.listStatus(staging))
-        if not has_rows and not allow_empty:
-            raise EmptySnapshotError(f"refusing to replace {path} with an empty table")
-        if fs.exists(target):
-            fs.delete(target, True)
-        if not fs.rename(staging, target):
-            raise RuntimeError(f"could not move the new snapshot into {path}")
+         .csv(path))
     finally:
-        if fs.exists(staging):
-            fs.delete(staging, True)
+        kept.unpersist()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",

@@ -16,8 +16,8 @@ def publish_single_csv(df: DataFrame, target_file: str, sep: str = ",") -> str:
     """Write ``df`` as one CSV file at ``target_file``.
 
     The rows go through one task into a temporary folder created here next
-    to the target; its single ``part-*`` file is renamed to the target and
-    the folder removed.  The writer keeps Spark's CSV defaults (outer white
+    to the target; its single ``part-*`` file is moved onto the target
+    (replacing an older file of that name) and the temporary folder removed.  The writer keeps Spark's CSV defaults (outer white
     space trimmed, ',' or '"' fields quoted).  Fails unless exactly one part
     file was written.  A single file is the point of this sink: use the
     ordinary folder writers for anything that should scale out.
@@ -35,9 +35,8 @@ def publish_single_csv(df: DataFrame, target_file: str, sep: str = ",") -> str:
         parts = [s.getPath() for s in fs.listStatus(tmp) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected exactly one part file, found {len(parts)}")
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(parts[0], target):
+        FileUtil = jvm.org.apache.hadoop.fs.FileUtil
+        if not FileUtil.copy(fs, parts[0], fs, target, True, True, conf):
             raise RuntimeError(f"could not move {parts[0]} to {target}")
     finally:
         if fs.exists(tmp):
