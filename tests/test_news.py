@@ -45,3 +45,53 @@ def test_mention_rules_on_built_rows(spark):
     assert got == {("Acme Motors", 1): (True, False), ("Acme Motors", 2): (False, True),
                    ("Acme Motors", 5): (True, False), ("Globex", 5): (True, True),
                    ("Müller & Söhne", 6): (True, False)}
+
+
+def _articles(spark, rows):
+    import datetime as dt
+    full = []
+    for (aid, title, body, lang, dtype, src, day, ts) in rows:
+        full.append((aid, title, body, lang, dtype, src, dt.date.fromisoformat(day),
+                     dt.datetime.fromisoformat(ts) if ts else None, False, False, False, 50))
+    return spark.createDataFrame(full, "article_id bigint, title string, body string, lang string, "
+                                       "data_type string, source_uri string, date date, "
+                                       "date_time timestamp, is_duplicate boolean, "
+                                       "has_duplicate boolean, has_event boolean, "
+                                       "source_rank_percentile int")
+
+
+def test_search_window_language_type_and_blacklist(spark):
+    # Made-up watchlist, blacklist and articles for the search rules.
+    from tickerscope.plans import news
+    watch = spark.createDataFrame([("Acme Motors", "Acme", None)],
+                                  "Company_Name string, Alternative_Company_Name_1 string, "
+                                  "Alternative_Company_Name_2 string")
+    black = spark.createDataFrame([(" spam.example.com\t",), (None,), ("",)], "Source_URI string")
+    arts = _articles(spark, [
+        (1, "Acme", "", "eng", "news", "a.example.com", "2024-01-31", "2024-01-31 10:00:00"),
+        (2, "Acme", "", "deu", "pr", "a.example.com", "2024-03-01", "2024-03-01 10:00:00"),
+        (3, "Acme", "", "eng", "news", "a.example.com", "2024-01-30", "2024-01-30 10:00:00"),
+        (4, "Acme", "", "eng", "news", "a.example.com", "2024-03-02", "2024-03-02 10:00:00"),
+        (5, "Acme", "", "fra", "news", "a.example.com", "2024-02-10", "2024-02-10 10:00:00"),
+        (6, "Acme", "", "eng", "blog", "a.example.com", "2024-02-10", "2024-02-10 10:00:00"),
+        (7, "Acme", "", "eng", "news", "spam.example.com", "2024-02-10", "2024-02-10 10:00:00"),
+        (8, "Acme", "", "eng", "news", "Spam.example.com", "2024-02-10", None),
+        (9, "Acme", "", None, "news", "a.example.com", "2024-02-10", "2024-02-10 10:00:00"),
+    ])
+    got = {r.article_id: r.news_rank
+           for r in news.watchlist_news_top100(watch, black, arts, "2024-03-01").collect()}
+    assert got == {2: 1, 1: 2, 8: 3}
+
+
+def test_top_100_ties_break_by_article_id(spark):
+    # Made-up articles: 101 matches with one shared timestamp.
+    from tickerscope.plans import news
+    watch = spark.createDataFrame([("Acme", None, None)],
+                                  "Company_Name string, Alternative_Company_Name_1 string, "
+                                  "Alternative_Company_Name_2 string")
+    black = spark.createDataFrame([("x.example.com",)], "Source_URI string")
+    arts = _articles(spark, [(i, "acme news", "", "eng", "news", "a.example.com", "2024-02-20",
+                              "2024-02-20 12:00:00") for i in range(1, 102)])
+    got = news.watchlist_news_top100(watch, black, arts, "2024-03-01").collect()
+    assert sorted(r.article_id for r in got) == list(range(1, 101))
+    assert {r.article_id: r.news_rank for r in got}[1] == 1
