@@ -146,6 +146,8 @@ def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5,
         settled.append(ranked.join(full, ["Company_Name", "Company_ID"], "left_semi"))
         pending_rows = pending_rows.join(full, ["Company_Name", "Company_ID"], "left_anti") \
             .checkpoint()
+        if pending_rows.isEmpty():
+            break
         pending_sets = pending_sets.join(pending_rows.select("l_key").distinct(), "l_key",
                                          "left_semi")
     out = settled[0]
