@@ -347,3 +347,21 @@ def reply_status(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_for_unscored_articles(spark: SparkSession, base: str) -> DataFrame:
     from tickerscope.plans.sentiment import sentiment_for_unscored_articles as estimate
     return estimate(Tables(spark, base).articles)
+
+
+def company_news_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.insights import company_news_sentiment as summarize
+    t = Tables(spark, base)
+    return summarize(t.watchlist, t.blacklist, t.articles)
+
+
+def quote_daily_returns(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.insights import quote_daily_returns as returns
+    t = Tables(spark, base)
+    return returns(t.symbols, t.bars)
+
+
+def source_news_volume(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.insights import source_news_volume as volume
+    t = Tables(spark, base)
+    return volume(t.watchlist, t.blacklist, t.articles)
