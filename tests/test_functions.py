@@ -96,3 +96,10 @@ def test_snapshot_write_refuses_empty_table_and_keeps_old(spark, tmp_path):
         csv_files.write_csv(df.where("false"), path)
     back = csv_files.read_csv(spark, path, csv_files.string_schema(["a", "b", "c"])).collect()
     assert [tuple(r) for r in back] == [("NA", "007", "")]
+
+
+def test_row_numbers_are_contiguous_across_partitions(spark):
+    from tickerscope.operators.numbering import with_row_numbers
+    df = spark.range(0, 1000, numPartitions=7)
+    nums = sorted(r.row_no for r in with_row_numbers(df, start=2).collect())
+    assert nums == list(range(2, 1002))

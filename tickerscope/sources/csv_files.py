@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickerscope.functions.numeric import format_decimal_comma
+from tickerscope.operators.numbering import with_row_numbers
 
 #: Writer options that keep text exactly: no trimming, quotes doubled,
 #: '' written as a quoted empty field.
@@ -110,13 +111,14 @@ def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     """(line_no, line) of a CSV dataset: the header once as line 1, data lines after.
 
     Lines are split at '\\n' only, so a quoted '\\r' stays inside its line.
-    Data lines are numbered 2.. with a distributed ``zipWithIndex``.
+    Data lines are numbered 2.. without gathering them in one task.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
     data = lines.where(F.col("value") != F.lit(header))
-    numbered = data.rdd.zipWithIndex().map(lambda p: (p[1] + 2, p[0][0]))
-    body = spark.createDataFrame(numbered, "line_no bigint, line string")
-    head = spark.createDataFrame([(1, header)], "line_no bigint, line string")
+    body = with_row_numbers(data, "line_no", start=2) \
+        .select("line_no", F.col("value").alias("line"))
+    head = spark.range(1).select(F.lit(1).cast("bigint").alias("line_no"),
+                                 F.lit(header).alias("line"))
     return head.unionByName(body)
 
 
