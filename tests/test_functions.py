@@ -103,3 +103,16 @@ def test_row_numbers_are_contiguous_across_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7)
     nums = sorted(r.row_no for r in with_row_numbers(df, start=2).collect())
     assert nums == list(range(2, 1002))
+
+
+def test_render_strings_and_field_groups(spark):
+    from tickerscope.operators.frames import render_strings
+    from tickerscope.plans.news import select_article_fields
+    df = spark.createDataFrame([(1, None, dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 8, 30), 0.25)],
+                               "article_id bigint, title string, date date, date_time timestamp, "
+                               "sentiment double")
+    assert tuple(render_strings(df).first()) == ("1", "", "2024-03-01", "2024-03-01T08:30:00Z",
+                                                 "0.25")
+    arts = spark.createDataFrame([(1, "T", "Bödy text")], "article_id bigint, title string, body string")
+    cut = select_article_fields(arts, include=("title", "body"), body_len=3).first()
+    assert tuple(cut) == (1, "T", "Böd")

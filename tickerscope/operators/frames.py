@@ -35,3 +35,20 @@ def filter_valid_keys(df: DataFrame, key: str) -> DataFrame:
 def count_per(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     """Row count per key value."""
     return df.groupBy(key).agg(F.count("*").alias(name))
+
+
+def render_strings(df: DataFrame, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> DataFrame:
+    """Every value as text, '' when absent (dates 'yyyy-MM-dd', timestamps ISO UTC)."""
+    cols = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind == "timestamp":
+            text = F.date_format(F.col(f.name), timestamp_format)
+        elif kind == "date":
+            text = F.date_format(F.col(f.name), "yyyy-MM-dd")
+        elif kind in ("struct", "array", "map"):
+            text = F.to_json(F.col(f.name))
+        else:
+            text = F.col(f.name).cast("string")
+        cols.append(F.coalesce(text, F.lit("")).alias(f.name))
+    return df.select(*cols)

@@ -167,6 +167,37 @@ def article_previews(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
                          F.char_length(body).cast("int").alias("body_chars"))
 
 
+#: Article field groups a search can include, and the columns each brings.
+FIELD_GROUPS = {
+    "title": ("title",),
+    "basic_info": ("lang", "url", "date", "date_time", "data_type", "source_uri"),
+    "body": ("body",),
+    "social_score": ("shares",),
+    "sentiment": ("sentiment",),
+    "location": ("source_country",),
+    "image": ("image",),
+    "duplicates": ("is_duplicate", "has_duplicate"),
+    "event": ("has_event",),
+    "source_details": ("source_title", "source_rank", "source_rank_percentile"),
+    "weight": ("wgt",),
+}
+
+
+def select_article_fields(articles: DataFrame, include=tuple(FIELD_GROUPS),
+                          body_len: int = -1) -> DataFrame:
+    """article_id plus the columns of the chosen field groups.
+
+    ``body_len`` >= 0 cuts the body to that many code points; -1 keeps it whole.
+    """
+    cols = ["article_id"]
+    for group in include:
+        cols += [c for c in FIELD_GROUPS[group] if c not in cols]
+    out = articles.select(*cols)
+    if "body" in cols and body_len >= 0:
+        out = out.withColumn("body", F.substring("body", 1, body_len))
+    return out
+
+
 def news_snapshot_rows(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 14 news columns for the ranked pairs, before scrubbing."""
     carry = ("title", "lang", "url", "date", "image", "sentiment", "shares", "wgt",
