@@ -68,15 +68,6 @@ def chosen_replies(responses: DataFrame, kind: str | None = None, run_date=None)
     return top_n_per_group(df, ["kind", "run_date", "request_key"], order, 1, "_pick").drop("_pick")
 
 
-def mark_chosen(responses: DataFrame) -> DataFrame:
-    """Distinct replies with ``chosen`` set on the reply that counts for its key."""
-    cols = [c for c in responses.columns]
-    distinct = responses.dropDuplicates(["response_id"])
-    picked = chosen_replies(distinct).select("response_id", F.lit(True).alias("chosen"))
-    return distinct.join(picked, "response_id", "left") \
-        .select(*cols, F.coalesce("chosen", F.lit(False)).alias("chosen"))
-
-
 # --------------------------------------------------------------------------- shapes
 
 def _status(payload: Column, elements: Column, fallback: list[tuple[Column, str]]) -> Column:
@@ -148,24 +139,32 @@ def with_shape(replies: DataFrame, kind: str) -> DataFrame:
 
 
 def reply_status(responses: DataFrame) -> DataFrame:
-    """Status, element count, chosen flag and lateness of every distinct reply."""
-    marked = mark_chosen(responses)
+    """Status, element count, chosen flag and lateness of every distinct reply.
+
+    Shapes are read where the replies are scanned; only the small per-reply
+    results are shuffled to drop landed copies and pick the reply that
+    counts per key, never the payloads.
+    """
     payload = F.col("payload")
-    shapes = {k: f(payload) for k, f in ((SYMBOL_SEARCH, symbol_search_shape),
-                                         (DAILY_SERIES, daily_series_shape),
-                                         (ARTICLE_SEARCH, article_search_shape))}
-    status = F.when(F.col("kind") == SYMBOL_SEARCH, shapes[SYMBOL_SEARCH][0]) \
-        .when(F.col("kind") == DAILY_SERIES, shapes[DAILY_SERIES][0]) \
-        .when(F.col("kind") == ARTICLE_SEARCH, shapes[ARTICLE_SEARCH][0])
-    size = F.when(F.col("kind") == SYMBOL_SEARCH, F.size(shapes[SYMBOL_SEARCH][1])) \
-        .when(F.col("kind") == DAILY_SERIES, F.size(shapes[DAILY_SERIES][1])) \
-        .when(F.col("kind") == ARTICLE_SEARCH, F.size(shapes[ARTICLE_SEARCH][1]))
+    kind = F.col("kind")
+    shapes = {k: f(payload) for k, f in SHAPES.items()}
+    status = F.when(kind == SYMBOL_SEARCH, shapes[SYMBOL_SEARCH][0]) \
+        .when(kind == DAILY_SERIES, shapes[DAILY_SERIES][0]) \
+        .when(kind == ARTICLE_SEARCH, shapes[ARTICLE_SEARCH][0])
+    size = F.when(kind == SYMBOL_SEARCH, F.size(shapes[SYMBOL_SEARCH][1])) \
+        .when(kind == DAILY_SERIES, F.size(shapes[DAILY_SERIES][1])) \
+        .when(kind == ARTICLE_SEARCH, F.size(shapes[ARTICLE_SEARCH][1]))
     late = F.col("received_at") > F.col("requested_at") + F.expr("INTERVAL 1 HOUR")
-    out = marked.withColumn("status", status)
-    return out.select(
-        "response_id", "kind", "request_key", "run_date", "status",
-        F.when(F.col("status") == "ok", size).otherwise(0).cast("bigint").alias("n_elements"),
-        "chosen", late.alias("late"))
+    shaped = responses.select(
+        "response_id", "kind", "request_key", "run_date", "received_at",
+        status.alias("status"),
+        F.when(status == "ok", size).otherwise(0).cast("bigint").alias("n_elements"),
+        late.alias("late"))
+    distinct = shaped.dropDuplicates(["response_id"])
+    picked = chosen_replies(distinct).select("response_id", F.lit(True).alias("chosen"))
+    out = distinct.join(picked, "response_id", "left")
+    return out.select("response_id", "kind", "request_key", "run_date", "status", "n_elements",
+                      F.coalesce("chosen", F.lit(False)).alias("chosen"), "late")
 
 
 # --------------------------------------------------------------------------- elements
