@@ -120,3 +120,23 @@ def test_reply_status_shapes(spark):
                    3: ("malformed", 0, True, False), 4: ("empty", 0, True, True),
                    5: ("no_response", 0, True, False), 6: ("malformed", 0, False, False),
                    7: ("ok", 4, True, False)}
+
+
+def test_reports_agree_with_flattened_rows(spark, sf_mid):
+    from tickerscope.sources.tables import Tables
+    t = Tables(spark, sf_mid)
+    run = dt.date(2024, 3, 1)
+    report = {r.Stock_Symbol: (r.n_bars, r.n_rejected)
+              for r in quotes.quote_refresh_report(t.symbols, t.responses, run).collect()
+              if r.status == "ok"}
+    chosen = rp.chosen_replies(t.responses, rp.DAILY_SERIES, run)
+    bars = rp.series_bars(chosen).groupBy("request_key").agg(
+        F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).collect()
+    flat = {r.request_key: (r.a, r.r) for r in bars}
+    assert report and all(flat[k] == v for k, v in report.items())
+    news_report = {r.Company_Name: r.n_rows
+                   for r in news_replies.news_refresh_report(t.watchlist, t.responses, run).collect()
+                   if r.status == "ok"}
+    rows = news_replies.refresh_news_from_replies(t.watchlist, t.responses, run) \
+        .groupBy("Company_Name").count().collect()
+    assert news_report == {r.Company_Name: r["count"] for r in rows}

@@ -252,23 +252,42 @@ def article_elements(replies: DataFrame) -> DataFrame:
     )
 
 
+def _bar_accepted(bar_text: Column) -> Column:
+    b = F.from_json(bar_text, _ddl_struct([ADJ_CLOSE, VOLUME]))
+    return is_decimal_text(b[ADJ_CLOSE]) & is_digits(b[VOLUME]) & digits_value(b[VOLUME]).isNotNull()
+
+
 def element_counts(replies: DataFrame, kind: str) -> DataFrame:
-    """Per reply: status and (n_rows, n_rejected) by the kind's element rules."""
+    """Per reply: status and (n_rows, n_rejected) by the kind's element rules.
+
+    Counted with array functions on the decoded root, where the reply is
+    read, so the result is one small row per reply (payload dropped).
+    """
     shaped = with_shape(replies, kind)
+    elements = F.col("elements")
     if kind == ARTICLE_SEARCH:
-        good = F.aggregate("elements", F.lit(0).cast("bigint"),
-                           lambda acc, x: acc + F.when(F.json_object_keys(x).isNotNull(), 1)
-                           .otherwise(0))
-        total = F.size("elements").cast("bigint")
-        n_rows, n_rej = good, total - good
+        good = F.size(F.filter(elements, lambda x: F.json_object_keys(x).isNotNull()))
+        n_rows, n_rej = good, F.size(elements) - good
     elif kind == SYMBOL_SEARCH:
-        scores = F.transform("elements", lambda x: F.from_json(x, _ddl_struct([MATCH_SCORE]))[
+        scores = F.transform(elements, lambda x: F.from_json(x, _ddl_struct([MATCH_SCORE]))[
             MATCH_SCORE])
-        n_rows = F.size(F.filter(scores, lambda s: decimal_text_value(s) > 0.299)).cast("bigint")
-        n_rej = F.size(F.filter(scores, lambda s: ~is_decimal_text(s))).cast("bigint")
+        n_rows = F.size(F.filter(scores, lambda s: decimal_text_value(s) > 0.299))
+        n_rej = F.size(F.filter(scores, lambda s: ~is_decimal_text(s)))
+    elif kind == DAILY_SERIES:
+        bars = F.map_values(elements)
+        good = F.size(F.filter(bars, _bar_accepted))
+        n_rows, n_rej = good, F.size(bars) - good
     else:
         raise ValueError(kind)
     ok = F.col("status") == "ok"
-    return shaped.select("response_id", "run_date", "request_key", "status",
+    return shaped.select("response_id", "kind", "run_date", "request_key", "received_at", "status",
                          F.when(ok, n_rows).otherwise(0).cast("bigint").alias("n_rows"),
                          F.when(ok, n_rej).otherwise(0).cast("bigint").alias("n_rejected"))
+
+
+def chosen_counts(responses: DataFrame, kind: str, run_date=None) -> DataFrame:
+    """element_counts of the reply that counts per key, chosen after counting."""
+    df = responses.where(F.col("kind") == kind)
+    if run_date is not None:
+        df = df.where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return chosen_replies(element_counts(df, kind))

@@ -67,8 +67,7 @@ def news_refresh_report(watchlist: DataFrame, responses: DataFrame,
                         run_date=DEFAULT_RUN) -> DataFrame:
     """Per watched company: reply status and usable/rejected element counts."""
     names = _watched_names(watchlist)
-    chosen = rp.chosen_replies(responses, rp.ARTICLE_SEARCH, run_date)
-    counts = rp.element_counts(chosen, rp.ARTICLE_SEARCH)
+    counts = rp.chosen_counts(responses, rp.ARTICLE_SEARCH, run_date)
     joined = names.join(counts, names["Company_Name"] == counts["request_key"], "left")
     status = F.when(~is_valid_key("Company_Name"), "skipped") \
         .when(F.col("status").isNull(), "no_response").otherwise(F.col("status"))

@@ -114,11 +114,9 @@ def quote_refresh_report(symbols: DataFrame, responses: DataFrame,
                          run_date=DEFAULT_RUN) -> DataFrame:
     """Per distinct ticker of the map (NULL as one key): reply status and bar counts."""
     tickers = symbols.select("Stock_Symbol").distinct()
-    chosen = rp.chosen_replies(responses, rp.DAILY_SERIES, run_date)
-    shaped = rp.with_shape(chosen, rp.DAILY_SERIES).select("request_key", "status")
-    bars = rp.series_bars(chosen).groupBy("request_key").agg(
-        F.count_if("accepted").alias("n_bars"), F.count_if(~F.col("accepted")).alias("n_rej"))
-    per_reply = shaped.join(bars, "request_key", "left")
+    per_reply = rp.chosen_counts(responses, rp.DAILY_SERIES, run_date) \
+        .select("request_key", "status", F.col("n_rows").alias("n_bars"),
+                F.col("n_rejected").alias("n_rej"))
     joined = tickers.join(per_reply, tickers["Stock_Symbol"] == per_reply["request_key"], "left")
     status = F.when(~is_valid_key("Stock_Symbol"), "skipped") \
         .when(F.col("status").isNull(), "no_response").otherwise(F.col("status"))

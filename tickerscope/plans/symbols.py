@@ -62,8 +62,7 @@ def symbol_refresh_report(companies: DataFrame, responses: DataFrame,
     """Per Company_ID: skipped / no_response / malformed / missing_root / empty / ok."""
     ids = companies.groupBy("Company_ID").agg(
         F.bool_or(is_valid_key("Company_Name")).alias("has_valid_name"))
-    chosen = rp.chosen_replies(responses, rp.SYMBOL_SEARCH, run_date)
-    counts = rp.element_counts(chosen, rp.SYMBOL_SEARCH)
+    counts = rp.chosen_counts(responses, rp.SYMBOL_SEARCH, run_date)
     joined = ids.join(counts, ids["Company_ID"] == counts["request_key"], "left")
     status = F.when(~F.col("has_valid_name"), "skipped") \
         .when(F.col("status").isNull(), "no_response").otherwise(F.col("status"))
