@@ -21,9 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.functions.text import normalize_name, pad_spaces
+from tickerscope.operators.sizing import broadcast_if_small
 
 _EPS = 1e-9
 
+#: The trigram rarity table has one row per distinct trigram (bounded by the
+#: alphabet, not the data); it is broadcast under this checked bound so a
+#: trigram shared by a third of all names is never a skewed shuffle key.
+RARITY_BROADCAST_ROWS = 2_000_000
+
 
 def trigram_set(name: Column) -> Column:
     """Distinct character trigrams of the padded normalized name ([] if empty)."""
@@ -54,7 +60,7 @@ def name_sets(df: DataFrame, name_col: str, key: str) -> DataFrame:
 def _prefixes(sets: DataFrame, key: str, rarity: DataFrame, threshold: float) -> DataFrame:
     """(key, gram) for the prefix trigrams of each set under the rarity order."""
     tokens = sets.select(key, F.explode("grams").alias("gram"))
-    ranked = tokens.join(rarity, "gram")
+    ranked = tokens.join(broadcast_if_small(rarity, RARITY_BROADCAST_ROWS), "gram")
     packed = ranked.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("_ordered"))
     prefix = F.slice("_ordered", 1, _prefix_len(F.size("_ordered"), threshold))
