@@ -100,3 +100,44 @@ def threshold_ladder(levels=(0.5, 0.2, 0.0)) -> list[float]:
     if not out or not math.isclose(out[-1], 0.0):
         out.append(0.0)
     return out
+
+
+def _salted_hash(salt: int):
+    return lambda g: F.xxhash64(F.lit(salt), g)
+
+
+def minhash_bands(grams: Column, bands: int, rows: int, seed: int = 17) -> Column:
+    """Array of (band, signature) structs: banded MinHash of a trigram set.
+
+    Each of ``bands * rows`` hash functions is xxhash64 salted with its own
+    number; a band's signature hashes its ``rows`` minima together.  Two sets
+    of Jaccard s share a band with probability 1 - (1 - s^rows)^bands.
+    Several rows per band keep buckets small: sets that merely share a
+    common trigram rarely agree on all of a band's minima.
+    """
+    minima = [F.array_min(F.transform(grams, _salted_hash(seed + i))) for i in range(bands * rows)]
+    out = []
+    for b in range(bands):
+        sig = F.xxhash64(F.lit(b), *minima[b * rows:(b + 1) * rows])
+        out.append(F.struct(F.lit(b).alias("band"), sig.alias("sig")))
+    return F.array(*out)
+
+
+def lsh_name_pairs(left: DataFrame, right: DataFrame, threshold: float, bands: int = 30,
+                   rows: int = 2, seed: int = 17) -> DataFrame:
+    """(l_key, r_key, score) proposed by banded MinHash and kept if score > threshold.
+
+    Every returned score is exact (re-computed from the sets); only recall is
+    approximate.  Candidates meet on (band, signature) equi-join keys.
+    """
+    def keyed(df: DataFrame, key: str) -> DataFrame:
+        return df.where(F.size("grams") > 0).select(
+            key, F.explode(minhash_bands(F.col("grams"), bands, rows, seed)).alias("_b")) \
+            .select(key, F.col("_b.band").alias("band"), F.col("_b.sig").alias("sig"))
+
+    cand = keyed(left, "l_key").join(keyed(right, "r_key"), ["band", "sig"]) \
+        .select("l_key", "r_key").distinct()
+    scored = cand.join(left.withColumnRenamed("grams", "l_grams"), "l_key") \
+        .join(right.withColumnRenamed("grams", "r_grams"), "r_key") \
+        .select("l_key", "r_key", jaccard(F.col("l_grams"), F.col("r_grams")).alias("score"))
+    return scored.where(F.col("score") > threshold)

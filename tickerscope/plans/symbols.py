@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions.text import is_valid_key, normalize_name, percent_encode
 from tickerscope.operators import replies as rp
 from tickerscope.session import checkpoint_root
-from tickerscope.operators.similarity import gram_rarity, jaccard, name_sets, \
+from tickerscope.operators.similarity import gram_rarity, lsh_name_pairs, name_sets, \
     similar_name_pairs, threshold_ladder
 
 #: Candidates must score strictly above this to be kept.
@@ -157,34 +157,21 @@ def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5,
 
 
 def approx_name_matches(companies: DataFrame, listings: DataFrame,
-                        threshold: float = MATCH_THRESHOLD, num_tables: int = 12,
-                        seed: int = 7) -> DataFrame:
-    """Approximate name match with MinHash LSH, exact scores on the returned pairs.
-
-    Trigram sets are hashed into sparse vectors; ``MinHashLSH`` proposes
-    pairs that collide in at least one of ``num_tables`` hash tables (a
-    pair of Jaccard s is proposed with probability 1 - (1 - s)^tables).
-    Proposed pairs are re-scored exactly from the trigram sets, so every
-    returned pair is a true match; only recall is approximate.
+                        threshold: float = MATCH_THRESHOLD, bands: int = 30,
+                        rows: int = 2) -> DataFrame:
+    """Approximate name match with banded MinHash, exact scores on the returned pairs.
+
+    A pair of Jaccard s is proposed with probability 1 - (1 - s^rows)^bands
+    (30 bands of 2: about 0.94 at s = 0.3 and 0.998 at s = 0.5).  Proposed
+    pairs are re-scored exactly from the trigram sets, so every returned
+    pair is a true match; only recall is approximate.
     """
-    from pyspark.ml.feature import HashingTF, MinHashLSH
-
-    rows, lsets = _company_sets(companies)
+    rows_c, lsets = _company_sets(companies)
     named, rsets = _listing_sets(listings)
-    tf = HashingTF(inputCol="grams", outputCol="vec", numFeatures=1 << 20, binary=True)
-    lvec = tf.transform(lsets.where(F.size("grams") > 0))
-    rvec = tf.transform(rsets.where(F.size("grams") > 0))
-    model = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=num_tables,
-                       seed=seed).fit(lvec)
-    joined = model.approxSimilarityJoin(lvec, rvec, 1.0 - threshold, distCol="dist")
-    pairs = joined.select(F.col("datasetA.l_key").alias("l_key"),
-                          F.col("datasetB.r_key").alias("r_key"),
-                          jaccard(F.col("datasetA.grams"), F.col("datasetB.grams")).alias("score")) \
-        .where(F.col("score") > threshold)
-    out = _expand(pairs, rows, named)
+    pairs = lsh_name_pairs(lsets, rsets, threshold, bands, rows)
+    out = _expand(pairs, rows_c, named)
     return out.select("Company_Name", "Company_ID", "Stock_Symbol",
-                      F.col("score").alias("match_score")).distinct()
-
+                      F.col("score").alias("match_score"))
 
 
 def unresolved_companies(companies: DataFrame, listings: DataFrame, responses: DataFrame,
