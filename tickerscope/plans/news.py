@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions.text import scrub_text, strip_unicode_space
 from tickerscope.operators.mentions import company_aliases, match_mentions
 from tickerscope.operators.ranking import top_n_per_group
-from tickerscope.operators.sizing import broadcast_if_small
+from tickerscope.operators.sizing import broadcast_if_small, fits_broadcast
 
 #: Search defaults: look-back days, languages, content types, page size.
 LOOKBACK_DAYS = 30
@@ -139,6 +139,18 @@ def watchlist_news(watchlist: DataFrame, blacklist: DataFrame, articles: DataFra
     return rank_news(mentions, n, page)
 
 
+def attach_articles(ranked: DataFrame, articles: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Article columns for ranked (Company_Name, article_id) rows.
+
+    The ranked rows are at most ``n`` per company; when proven small they
+    are broadcast into the article scan, so article text is never shuffled.
+    Identical landed copies of an article give one row.
+    """
+    arts = articles.select("article_id", *cols)
+    side = F.broadcast(ranked) if fits_broadcast(ranked) else ranked
+    return arts.join(side, "article_id").dropDuplicates(["Company_Name", "article_id"])
+
+
 def watchlist_news_top100(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
     return watchlist_news(watchlist, blacklist, articles, as_of) \
         .select("Company_Name", "article_id", "news_rank")
@@ -160,7 +172,9 @@ def news_from_top_sources(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
 def article_previews(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
                      n: int = 200) -> DataFrame:
     """Flagship rows with the body cut to ``n`` code points (-1: whole body)."""
-    ranked = watchlist_news(watchlist, blacklist, articles, as_of, carry=("title", "body"))
+    ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
+        .select("Company_Name", "article_id")
+    ranked = attach_articles(ranked, articles, ("title", "body"))
     body = F.col("body")
     preview = body if n < 0 else F.substring(body, 1, n)
     return ranked.select("Company_Name", "article_id", "title", preview.alias("preview"),
@@ -200,9 +214,11 @@ def select_article_fields(articles: DataFrame, include=tuple(FIELD_GROUPS),
 
 def news_snapshot_rows(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 14 news columns for the ranked pairs, before scrubbing."""
-    carry = ("title", "lang", "url", "date", "image", "sentiment", "shares", "wgt",
-             "source_title", "source_rank", "source_country")
-    ranked = watchlist_news(watchlist, blacklist, articles, as_of, carry=carry)
+    cols = ("title", "lang", "url", "date", "date_time", "image", "sentiment", "shares", "wgt",
+            "source_title", "source_rank", "source_country")
+    ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
+        .select("Company_Name", "article_id")
+    ranked = attach_articles(ranked, articles, cols)
     return ranked.select(
         F.col("Company_Name"),
         F.col("title").alias("Title"),
