@@ -22,5 +22,5 @@ WITH d AS (
 )
 SELECT request_key, CAST(i AS INTEGER) AS position, sym AS Stock_Symbol, nm AS Stock_Name,
        typ AS Stock_Type, reg AS Stock_Region, cur AS Stock_Currency, sc AS score_text,
-       CASE WHEN regexp_full_match(sc, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(sc AS DOUBLE) END AS match_score
+       CASE WHEN regexp_full_match(sc, '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(sc AS DOUBLE) END AS match_score
 FROM v
