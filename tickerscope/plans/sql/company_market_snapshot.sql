@@ -40,7 +40,7 @@ WITH v AS (
     SELECT Company_Name, count(*) AS n_news FROM ranked WHERE r <= 100 GROUP BY 1
 ), per AS (
     SELECT Company_Name, Company_ID, Stock_Symbol, max(Date) AS last_date,
-           arg_max(Stock_price, Date) AS last_price, count(DISTINCT Date) AS n_days
+           arg_max_null(Stock_price, Date) AS last_price, count(DISTINCT Date) AS n_days
     FROM q GROUP BY 1, 2, 3
 )
 SELECT per.Company_Name, per.Company_ID, per.Stock_Symbol, per.last_date, per.last_price, per.n_days,

@@ -28,8 +28,8 @@ WITH d AS (
 )
 , per AS (
     SELECT request_key, Date, count(*) AS n_runs,
-           arg_min(price, run_date) AS first_price, arg_max(price, run_date) AS last_price,
-           arg_min(volume, run_date) AS first_volume, arg_max(volume, run_date) AS last_volume,
+           arg_min_null(price, run_date) AS first_price, arg_max_null(price, run_date) AS last_price,
+           arg_min_null(volume, run_date) AS first_volume, arg_max_null(volume, run_date) AS last_volume,
            min(run_date) AS first_run, max(run_date) AS last_run
     FROM acc GROUP BY request_key, Date
 )
