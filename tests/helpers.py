@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 
@@ -18,7 +19,16 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _json_form(text: str):
+    try:
+        return json.dumps(json.loads(text), sort_keys=True)
+    except ValueError:
+        return text
+
+
 def _norm(v):
+    if isinstance(v, str) and v[:1] in "{[":
+        return _json_form(v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, list):
