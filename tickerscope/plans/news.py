@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions.text import scrub_text, strip_unicode_space
 from tickerscope.operators.mentions import company_aliases, match_mentions
 from tickerscope.operators.ranking import top_n_per_group
-from tickerscope.operators.sizing import broadcast_if_small, fits_broadcast
+from tickerscope.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast
 
 #: Search defaults: look-back days, languages, content types, page size.
 LOOKBACK_DAYS = 30
@@ -139,15 +139,20 @@ def watchlist_news(watchlist: DataFrame, blacklist: DataFrame, articles: DataFra
     return rank_news(mentions, n, page)
 
 
-def attach_articles(ranked: DataFrame, articles: DataFrame, cols: Sequence[str]) -> DataFrame:
+def attach_articles(ranked: DataFrame, articles: DataFrame, cols: Sequence[str],
+                    watchlist: DataFrame, per_company: int = PAGE_SIZE) -> DataFrame:
     """Article columns for ranked (Company_Name, article_id) rows.
 
-    The ranked rows are at most ``n`` per company; when proven small they
-    are broadcast into the article scan, so article text is never shuffled.
-    Identical landed copies of an article give one row.
+    The ranked rows are at most ``per_company`` per watched company, so
+    their number is bounded by the (small) count of watched names, checked
+    without computing the ranking; within the bound they are broadcast into
+    the article scan and article text is never shuffled.  Identical landed
+    copies of an article give one row.
     """
     arts = articles.select("article_id", *cols)
-    side = F.broadcast(ranked) if fits_broadcast(ranked) else ranked
+    names = watchlist.select("Company_Name").distinct()
+    bounded = fits_broadcast(names, BROADCAST_MAX_ROWS // max(1, per_company))
+    side = F.broadcast(ranked) if bounded else ranked
     return arts.join(side, "article_id").dropDuplicates(["Company_Name", "article_id"])
 
 
@@ -174,7 +179,7 @@ def article_previews(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
     """Flagship rows with the body cut to ``n`` code points (-1: whole body)."""
     ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
         .select("Company_Name", "article_id")
-    ranked = attach_articles(ranked, articles, ("title", "body"))
+    ranked = attach_articles(ranked, articles, ("title", "body"), watchlist)
     body = F.col("body")
     preview = body if n < 0 else F.substring(body, 1, n)
     return ranked.select("Company_Name", "article_id", "title", preview.alias("preview"),
@@ -218,7 +223,7 @@ def news_snapshot_rows(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> D
             "source_title", "source_rank", "source_country")
     ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
         .select("Company_Name", "article_id")
-    ranked = attach_articles(ranked, articles, cols)
+    ranked = attach_articles(ranked, articles, cols, watchlist)
     return ranked.select(
         F.col("Company_Name"),
         F.col("title").alias("Title"),
