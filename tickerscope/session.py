@@ -46,13 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir`` (or has already set the
-    context's checkpoint folder); only when neither is set (a local run) a
-    private folder under the system temp dir is created and registered.
+    context's checkpoint folder).  Only a local session without either gets a
+    private folder under the system temp dir; on a cluster the setting is
+    required, since executors must share the folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
         or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="tickerscope-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
