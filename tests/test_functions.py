@@ -116,3 +116,25 @@ def test_render_strings_and_field_groups(spark):
     arts = spark.createDataFrame([(1, "T", "Bödy text")], "article_id bigint, title string, body string")
     cut = select_article_fields(arts, include=("title", "body"), body_len=3).first()
     assert tuple(cut) == (1, "T", "Böd")
+
+
+def test_quotes_snapshot_text_and_read_back(spark, tmp_path):
+    from tickerscope.plans.schemas import QUOTES_SCHEMA
+    from tickerscope.sources import csv_files
+    rows = [("Acme Motors", "1", "ACM", dt.date(2024, 3, 1), 1234.5, 1000, "United States", "USD"),
+            ("Acme Motors", "1", "ACM", dt.date(2024, 2, 29), 2.675, 0, "United States", "USD"),
+            ("Acme; \"Q\"", "007", "NA", dt.date(2024, 2, 27), 0.125, 3000000000, None, "EUR")]
+    df = spark.createDataFrame(rows, QUOTES_SCHEMA)
+    path = str(tmp_path / "quotes")
+    csv_files.write_decimal_comma_csv(df, path)
+    header = "Company_Name;Company_ID;Stock_Symbol;Date;Stock_price;Volume;Stock_Region;Stock_Currency"
+    lines = csv_files.read_lines(spark, path, header).collect()
+    assert [r.line for r in lines if r.line_no == 1] == [header]
+    assert sorted(r.line for r in lines if r.line_no != 1) == sorted([
+        "Acme Motors;1;ACM;2024-03-01;1234,50;1000;United States;USD",
+        "Acme Motors;1;ACM;2024-02-29;2,67;0;United States;USD",
+        '"Acme; ""Q""";007;NA;2024-02-27;0,12;3000000000;;EUR'])
+    assert sorted(r.line_no for r in lines) == [1, 2, 3, 4]
+    back = csv_files.read_decimal_comma_csv(spark, path, QUOTES_SCHEMA).collect()
+    got = {r.Company_ID: (r.Stock_price, r.Stock_Region, r.Stock_Symbol) for r in back}
+    assert got["007"] == (0.12, None, "NA") and got["1"][0] in (1234.5, 2.67)
