@@ -138,3 +138,23 @@ def test_quotes_snapshot_text_and_read_back(spark, tmp_path):
     back = csv_files.read_decimal_comma_csv(spark, path, QUOTES_SCHEMA).collect()
     got = {r.Company_ID: (r.Stock_price, r.Stock_Region, r.Stock_Symbol) for r in back}
     assert got["007"] == (0.12, None, "NA") and got["1"][0] in (1234.5, 2.67)
+
+
+def test_news_snapshot_text(spark, tmp_path):
+    from tickerscope.jobs import write_news_snapshot
+    from tickerscope.plans.news import NEWS_COLUMNS
+    from tickerscope.plans.schemas import NEWS_SCHEMA
+    from tickerscope.sources import csv_files
+    rows = [("Acme", 'Say "hi"\rnow', "eng", "https://n.example.com/a1", dt.date(2024, 3, 1), "08:30:00",
+             dt.datetime(2024, 3, 1, 8, 30), None, 0.0001, "{}", 42, "Example", 1200, None),
+            ("Acme", "Plain", "deu", None, dt.date(2024, 2, 28), None, None, None, None, None, None,
+             "Beispiel", None, "Germany")]
+    path = str(tmp_path / "news")
+    write_news_snapshot(spark.createDataFrame(rows, NEWS_SCHEMA), path)
+    header = ",".join(NEWS_COLUMNS)
+    lines = sorted(r.line for r in csv_files.read_lines(spark, path, header).collect() if r.line_no != 1)
+    assert lines == sorted([
+        'Acme,"Say ""hi""\rnow",eng,https://n.example.com/a1,2024-03-01,08:30:00,2024-03-01T08:30:00Z,,0.0001,{},42,Example,1200,',
+        "Acme,Plain,deu,,2024-02-28,,,,,,,Beispiel,,Germany"])
+    back = csv_files.read_csv(spark, path, NEWS_SCHEMA, null_text="").collect()
+    assert sorted((r.Title, r.Sentiment) for r in back) == [("Plain", None), ('Say "hi"\rnow', 0.0001)]
