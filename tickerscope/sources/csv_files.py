@@ -111,10 +111,11 @@ def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     """(line_no, line) of a CSV dataset: the header once as line 1, data lines after.
 
     Lines are split at '\\n' only, so a quoted '\\r' stays inside its line.
-    Data lines are numbered 2.. without gathering them in one task.
+    Data lines are numbered 2.. in binary order of their text (a distributed
+    range sort), without gathering them in one task.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    data = lines.where(F.col("value") != F.lit(header))
+    data = lines.where(F.col("value") != F.lit(header)).orderBy("value")
     body = with_row_numbers(data, "line_no", start=2) \
         .select("line_no", F.col("value").alias("line"))
     head = spark.range(1).select(F.lit(1).cast("bigint").alias("line_no"),
