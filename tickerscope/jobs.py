@@ -14,10 +14,17 @@ from tickerscope.operators import replies as rp
 from tickerscope.operators import merge
 from tickerscope.plans import mentions, news, news_replies, quotes, symbols, validation
 from tickerscope.plans.schemas import NEWS_SCHEMA, QUOTES_SCHEMA
-from tickerscope.session import scratch_path
+from tickerscope.session import checkpoint_root, scratch_path
 from tickerscope.sources import csv_files
 from tickerscope.sources.tables import Tables
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Compute once into the shared checkpoint folder: the snapshot write and the
+    returned rows then read the same result instead of recomputing it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 # ----------------------------------------------------------------------------- news search
 
 
@@ -73,7 +80,7 @@ def blacklisted_source_hits(spark: SparkSession, base: str) -> DataFrame:
 def refresh_news_from_articles(spark: SparkSession, base: str) -> DataFrame:
     """Build the news snapshot from the corpus and replace the stored CSV with it."""
     t = Tables(spark, base)
-    rows = news.refresh_news_from_articles(t.watchlist, t.blacklist, t.articles)
+    rows = _materialized(news.refresh_news_from_articles(t.watchlist, t.blacklist, t.articles))
     write_news_snapshot(rows, scratch_path(spark, "news-snapshot"))
     return rows
 
@@ -151,7 +158,7 @@ def article_reply_rows(spark: SparkSession, base: str) -> DataFrame:
 def refresh_news_from_replies(spark: SparkSession, base: str) -> DataFrame:
     """Build the news snapshot from landed replies and replace the stored CSV with it."""
     t = Tables(spark, base)
-    rows = news_replies.refresh_news_from_replies(t.watchlist, t.responses)
+    rows = _materialized(news_replies.refresh_news_from_replies(t.watchlist, t.responses))
     write_news_snapshot(rows, scratch_path(spark, "news-snapshot"))
     return rows
 
@@ -177,7 +184,7 @@ def latest_bars_per_ticker(spark: SparkSession, base: str) -> DataFrame:
 def refresh_quotes_from_bars(spark: SparkSession, base: str) -> DataFrame:
     """Build the quotes snapshot from the provider history and replace the stored CSV."""
     t = Tables(spark, base)
-    rows = quotes.refresh_quotes_from_bars(t.symbols, t.bars)
+    rows = _materialized(quotes.refresh_quotes_from_bars(t.symbols, t.bars))
     csv_files.write_decimal_comma_csv(rows, scratch_path(spark, "quotes-snapshot"))
     return rows
 
@@ -185,7 +192,7 @@ def refresh_quotes_from_bars(spark: SparkSession, base: str) -> DataFrame:
 def refresh_quotes_from_replies(spark: SparkSession, base: str) -> DataFrame:
     """Build the quotes snapshot from landed replies and replace the stored CSV."""
     t = Tables(spark, base)
-    rows = quotes.refresh_quotes_from_replies(t.symbols, t.responses)
+    rows = _materialized(quotes.refresh_quotes_from_replies(t.symbols, t.responses))
     csv_files.write_decimal_comma_csv(rows, scratch_path(spark, "quotes-snapshot"))
     return rows
 
@@ -257,7 +264,7 @@ def export_quotes_json(spark: SparkSession, base: str) -> DataFrame:
 def resolve_symbols_from_replies(spark: SparkSession, base: str) -> DataFrame:
     """Resolve tickers from landed replies and replace the stored symbols CSV."""
     t = Tables(spark, base)
-    rows = symbols.resolve_symbols_from_replies(t.companies, t.responses)
+    rows = _materialized(symbols.resolve_symbols_from_replies(t.companies, t.responses))
     csv_files.write_csv(rows, scratch_path(spark, "symbols-snapshot"))
     return rows
 
@@ -265,7 +272,7 @@ def resolve_symbols_from_replies(spark: SparkSession, base: str) -> DataFrame:
 def resolve_symbols_from_listings(spark: SparkSession, base: str) -> DataFrame:
     """Resolve tickers from the security master and replace the stored symbols CSV."""
     t = Tables(spark, base)
-    rows = symbols.resolve_symbols_from_listings(t.companies, t.listings)
+    rows = _materialized(symbols.resolve_symbols_from_listings(t.companies, t.listings))
     csv_files.write_csv(rows, scratch_path(spark, "symbols-snapshot"))
     return rows
 
