@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _DONE = "_SUCCESS"
