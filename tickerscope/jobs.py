@@ -226,8 +226,9 @@ def merge_quote_history(spark: SparkSession, base: str) -> DataFrame:
     """Upsert each refresh run's quotes into a stored history; return the final history."""
     t = Tables(spark, base)
     table_dir = scratch_path(spark, "quote-history")
+    by_run = _materialized(quotes.refresh_quotes_by_run(t.symbols, t.responses, quotes.QUOTE_RUNS))
     for run in quotes.QUOTE_RUNS:
-        batch = quotes.refresh_quotes_from_replies(t.symbols, t.responses, run) \
+        batch = by_run.where(F.col("run_date") == F.lit(run).cast("date")).drop("run_date") \
             .dropDuplicates(list(quotes.QUOTE_KEY)) \
             .withColumn("last_run", F.lit(run).cast("date"))
         merge.upsert(spark, table_dir, batch, quotes.QUOTE_KEY)

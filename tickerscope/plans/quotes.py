@@ -110,6 +110,22 @@ def refresh_quotes_from_replies(symbols: DataFrame, responses: DataFrame,
                          "Stock_Region", "Stock_Currency")
 
 
+def refresh_quotes_by_run(symbols: DataFrame, responses: DataFrame, runs=None) -> DataFrame:
+    """refresh_quotes_from_replies for several runs in one pass, with ``run_date``.
+
+    Replies are chosen per (run, ticker) in a single shuffle, so each reply is
+    parsed once however many runs are refreshed.
+    """
+    bars = accepted_series_bars(responses)
+    if runs is not None:
+        bars = bars.where(F.col("run_date").isin([F.lit(r).cast("date") for r in runs]))
+    rows = valid_symbol_rows(symbols)
+    joined = rows.join(bars, rows["Stock_Symbol"] == bars["request_key"])
+    return joined.select("run_date", "Company_Name", "Company_ID", "Stock_Symbol", "Date",
+                         F.col("price").alias("Stock_price"), F.col("volume").alias("Volume"),
+                         "Stock_Region", "Stock_Currency")
+
+
 def quote_refresh_report(symbols: DataFrame, responses: DataFrame,
                          run_date=DEFAULT_RUN) -> DataFrame:
     """Per distinct ticker of the map (NULL as one key): reply status and bar counts."""
