@@ -11,6 +11,7 @@ from tickerscope.functions.text import is_valid_key
 from tickerscope.operators import merge
 from tickerscope.operators import replies as rp
 from tickerscope.plans.news import scrub_string_columns
+from tickerscope.session import checkpoint_root
 
 DEFAULT_RUN = dt.date(2024, 3, 1)
 NEWS_RUNS = (dt.date(2024, 2, 29), dt.date(2024, 3, 1))
@@ -81,19 +82,30 @@ def news_refresh_report(watchlist: DataFrame, responses: DataFrame,
 HISTORY_KEY = ("Company_Name", "uri")
 
 
-def news_history_batch(watchlist: DataFrame, responses: DataFrame, run_date) -> DataFrame:
-    """One run's (Company_Name, uri) rows; within a reply the later element wins."""
-    chosen = rp.chosen_replies(responses, rp.ARTICLE_SEARCH, run_date)
+def news_history_by_run(watchlist: DataFrame, responses: DataFrame, runs=None) -> DataFrame:
+    """(run_date, Company_Name, uri, ...) rows of the chosen replies of ``runs``.
+
+    Within a reply the later element of a repeated uri wins.  All runs are
+    chosen and parsed in one pass.
+    """
+    chosen = rp.chosen_replies(responses, rp.ARTICLE_SEARCH)
+    if runs is not None:
+        chosen = chosen.where(F.col("run_date").isin([F.lit(r).cast("date") for r in runs]))
     chosen = chosen.join(_watched_names(watchlist),
                          chosen["request_key"] == F.col("Company_Name"), "left_semi")
     el = rp.article_elements(chosen).where(F.col("uri").isNotNull())
-    last = el.groupBy("request_key", "uri").agg(
+    last = el.groupBy("run_date", "request_key", "uri").agg(
         F.max(F.struct("position", "title", "date", "source_title")).alias("e"))
-    return last.select(F.col("request_key").alias("Company_Name"), "uri",
+    return last.select("run_date", F.col("request_key").alias("Company_Name"), "uri",
                        F.col("e.title").alias("title"), F.col("e.date").alias("date"),
                        F.col("e.source_title").alias("source_title"))
 
 
+def news_history_batch(watchlist: DataFrame, responses: DataFrame, run_date) -> DataFrame:
+    """One run's (Company_Name, uri) rows; within a reply the later element wins."""
+    return news_history_by_run(watchlist, responses, [run_date]).drop("run_date")
+
+
 def merge_news_batch(spark: SparkSession, table_dir: str, batch: DataFrame, run_date) -> str:
     """Upsert one run into the stored history, keeping each key's first run."""
     run = F.lit(run_date).cast("date")
@@ -110,8 +122,14 @@ def merge_news_batch(spark: SparkSession, table_dir: str, batch: DataFrame, run_
 
 def merge_news_history(spark: SparkSession, watchlist: DataFrame, responses: DataFrame,
                        table_dir: str, runs=NEWS_RUNS) -> DataFrame:
-    """Apply the runs in order to the stored history and return its final rows."""
+    """Apply the runs in order to the stored history and return its final rows.
+
+    The replies of all runs are parsed once (checkpointed), then applied run by run.
+    """
+    checkpoint_root(spark)
+    by_run = news_history_by_run(watchlist, responses, runs).checkpoint()
     for run in runs:
-        merge_news_batch(spark, table_dir, news_history_batch(watchlist, responses, run), run)
+        batch = by_run.where(F.col("run_date") == F.lit(run).cast("date")).drop("run_date")
+        merge_news_batch(spark, table_dir, batch, run)
     return merge.read_latest(spark, table_dir).select(
         "Company_Name", "uri", "title", "date", "source_title", "first_run", "last_run")
