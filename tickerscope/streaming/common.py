@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
 def batch_writer(out_dir: str, build: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """foreachBatch handler writing each built table to ``out_dir/<table>/batch=<id>``."""
+    """foreachBatch handler writing each built table to ``out_dir/<table>/batch=<id>``.
+
+    The micro-batch is kept while its tables are written, so several output
+    tables read the landed files once.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for table, df in build(batch, batch_id).items():
-            df.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch={batch_id}")
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for table, df in build(kept, batch_id).items():
+                df.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch={batch_id}")
+        finally:
+            kept.unpersist()
     return handle
 
 
