@@ -121,6 +121,8 @@ def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5,
     checkpoint_root(companies.sparkSession)
     rows, lsets = _company_sets(companies)
     named, rsets = _listing_sets(listings)
+    # Every level reads the listing trigram sets: compute them once.
+    rsets = rsets.checkpoint()
     rarity = gram_rarity(lsets, rsets).checkpoint()
     right = named.withColumn("r_key", normalize_name("Stock_Name"))
     w = Window.partitionBy("Company_Name", "Company_ID").orderBy(
