@@ -158,3 +158,16 @@ def test_news_snapshot_text(spark, tmp_path):
         "Acme,Plain,deu,,2024-02-28,,,,,,,Beispiel,,Germany"])
     back = csv_files.read_csv(spark, path, NEWS_SCHEMA, null_text="").collect()
     assert sorted((r.Title, r.Sentiment) for r in back) == [("Plain", None), ('Say "hi"\rnow', 0.0001)]
+
+
+def test_lake_copy_publishes_one_named_file(spark, tmp_path):
+    from tickerscope.sources import lake
+    src = tmp_path / "src.csv"
+    src.write_text("id;name;target\n007;Acme;1,5\n", encoding="utf-8")
+    out_dir = tmp_path / "lake"
+    out_dir.mkdir()
+    target = lake.publish_single_csv(lake.read_raw_csv(spark, str(src), ";"), str(out_dir / "targets.csv"))
+    assert target.endswith("targets.csv")
+    names = [p.name for p in out_dir.iterdir() if not p.name.endswith(".crc")]
+    assert names == ["targets.csv"]
+    assert (out_dir / "targets.csv").read_text(encoding="utf-8") == 'id,name,target\n007,Acme,"1,5"\n'
