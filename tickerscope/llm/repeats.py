@@ -35,7 +35,7 @@ WindowIndex = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarr
 #: The place of texts without a doc_id: after all others.
 LAST_ID = 2**63 - 1
 #: Bytes of stretches that a task indexes at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def _stretch_rows(windows: Windows):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in units.slices(batch, "text", 1 << 21):
+            for part in units.slices(batch, "text", 1 << 19):
                 data, bounds = units.utf8(part.column("text"))
                 value, start, end, first = windows.split(data, bounds)
                 text, begin, last, anchor = windows.anchors(value, first)
@@ -297,8 +297,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, index: WindowIndex,
     listed = seen.withColumn("whole", whole).select(
         "doc_id", "place", "text_key", F.unhex(F.md5("text")).alias("digest"),
         n_units.cast("long").alias("n_units"), summary(F.col("whole").cast("binary")).alias("untouched"))
-    firsts = seen.groupBy(F.unhex(F.md5("text")).alias("digest")) \
-        .agg(F.min(F.struct("place", "text_key")).alias("first"))
+    firsts = listed.groupBy("digest", F.col("text_key").alias("first_key")) \
+        .agg(F.min("place").alias("first_place"))
 
     anchors = seen.select("text_key", "text").mapInArrow(
         _anchor_rows(windows), "anchor long, salt int, text_key long, sure boolean")
@@ -308,7 +308,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, index: WindowIndex,
         .withColumn("most", F.max("text_key").over(deal)) \
         .where(F.col("sure") | (F.col("least") != F.col("most"))) \
         .groupBy("text_key").agg(F.collect_list("anchor").alias("anchors")) \
-        .join(firsts.select("first.*"), "text_key")
+        .join(firsts.select(F.col("first_key").alias("text_key"), F.col("first_place").alias("place")),
+              "text_key")
 
     texts = seen.select("place", "text_key", "text")
     stretches = texts.join(repeated, ["place", "text_key"]).mapInArrow(
@@ -322,7 +323,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, index: WindowIndex,
                                       "kept binary") \
         .withColumn("kept", summary(F.col("kept"))).dropDuplicates(["place", "text_key"])
 
-    copy = (F.col("place") > F.col("first.place")) & (F.col("n_units") >= windows.length)
+    copy = (F.col("place") > F.col("first_place")) & (F.col("n_units") >= windows.length)
     untouched = F.coalesce("n_removed", F.lit(0))
     return listed.join(firsts, "digest").join(cut, ["place", "text_key"], "left").select(
         "doc_id", "n_units",
