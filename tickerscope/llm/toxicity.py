@@ -129,8 +129,15 @@ class Chain:
 
 def fit_chain(texts: pa.Array, labels: np.ndarray) -> Chain:
     """Fit the models on texts with one column of 0/1 labels for each category."""
-    value, text = word_lists(texts)
+    parts = [word_lists(texts.slice(lo, 250)) for lo in range(0, len(texts), 250)]  # saves memory
+    value = np.concatenate([np.empty(0, np.uint64), *(v for v, _ in parts)])
+    text = np.concatenate([np.empty(0, np.int32), *((t + 250 * i).astype(np.int32)
+                                                    for i, (_, t) in enumerate(parts))])
+    del parts
     words, at = np.unique(value, return_inverse=True)
+    at = at.astype(np.int32)
+    often = (np.bincount(at) > 3)[at]  # rarer words can't tell anything from chance
+    value, text, at = value[often], text[often], at[often]
     fold = np.arange(len(texts)) % FOLDS
     known, models = np.empty((len(texts), 0)), []
     for label in labels.T.astype(float):
