@@ -12,6 +12,7 @@ real secrets are taken for text although very many strings are tested.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,9 +67,14 @@ def spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0)
     return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPAN))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _tail(z: Column) -> Column:
     """The chance of a normal value above z (logistic fit, error below 0.0002)."""
-    return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
+    return _bound(z, lambda z: 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z)))
 
 
 def random_chance(token: Column) -> Column:
@@ -93,17 +99,17 @@ def random_chance(token: Column) -> Column:
         high = F.size(F.filter(v, lambda x: x >= 0.5))
         pairs = F.arrays_zip(F.slice(v, F.lit(1), n - 1).alias("a"), F.slice(v, F.lit(2), n - 1).alias("b"))
         changes = F.size(F.filter(pairs, lambda p: (p["a"] >= 0.5) != (p["b"] >= 0.5)))
-        usual = 2.0 * high * (n - high) / n
-        width = F.sqrt(F.greatest(usual * (usual - 1) / (n - 1), F.lit(0.01)))
+        runs = _bound(_bound(high, lambda h: 2.0 * h * (n - h) / n), lambda usual: F.abs(
+            changes - usual) / F.sqrt(F.greatest(usual * (usual - 1) / (n - 1), F.lit(0.01))))
         # random symbols lie around one half
         around = total(F.transform(v, lambda x: (x - 0.5) * (x - 0.5)))
         serial = total(F.transform(pairs, lambda p: (p["a"] - 0.5) * (p["b"] - 0.5))) \
             / F.greatest(around, F.lit(1e-9)) * F.sqrt(n)
-        chances = [_tail(spread), 2 * _tail(F.abs(changes - usual) / width), 2 * _tail(F.abs(serial))]
+        chances = [_tail(spread), 2 * _tail(runs), 2 * _tail(F.abs(serial))]
         x = -reduce(lambda a, b: a + b, (F.log(F.greatest(p, F.lit(1e-12))) for p in chances))
-        return F.exp(-x) * (1 + x + x * x / 2)  # the three combined by Fisher's method
-    # one-item arrays bind a value once for all its uses
-    return F.transform(F.transform(F.array(coded), values), judged)[0]
+        # the three combined by Fisher's method
+        return _bound(x, lambda x: F.exp(-x) * (1 + x + x * x / 2))
+    return _bound(_bound(coded, values), judged)
 
 
 def _candidates(text: Column) -> Column:
@@ -147,12 +153,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     limits = F.array(*map(F.lit, failing_steps([tuple(r) for r in counts])))
     known = F.concat(*(spans(text, pattern, rank, group, least)
                        for rank, (_, pattern, group, least) in enumerate(BASE)))
-    found = docs.withColumn("secrets", F.struct(known.alias("known"), _candidates(text).alias("coded")))
+    # each explode of one item keeps the optimizer from repeating the scans at every later use
+    found = docs.withColumn("secrets", F.explode(F.array(
+        F.struct(known.alias("known"), _candidates(text).alias("coded")))))
     passed = F.filter(F.col("secrets.coded"), lambda x: x["step"] < F.get(limits, x["lengths"]))
     fresh = F.filter(F.transform(passed, lambda x: x["span"]), lambda s: ~F.exists(
         F.col("secrets.known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return found.withColumn("secrets", F.sort_array(F.concat(
-        "secrets.known", F.coalesce(fresh, F.array().cast(SPAN)))))
+    return found.withColumn("secrets", F.explode(F.array(F.sort_array(F.concat(
+        "secrets.known", F.coalesce(fresh, F.array().cast(SPAN)))))))
 
 
 def masked(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
