@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +173,33 @@ def test_lake_copy_publishes_one_named_file(spark, tmp_path):
     names = [p.name for p in out_dir.iterdir() if not p.name.endswith(".crc")]
     assert names == ["targets.csv"]
     assert (out_dir / "targets.csv").read_text(encoding="utf-8") == 'id,name,target\n007,Acme,"1,5"\n'
+
+
+def test_decimal_text_keeps_every_digit(spark):
+    pick = random.Random(4)
+    values = [pick.uniform(-1, 1) * 10.0 ** pick.randint(-30, 12) for _ in range(5000)] \
+        + [k / 255 for k in range(-255, 256)] + [2.0 ** -44, 2e-3, 1e23, 5e-324, 1.7976931348623157e308]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for value, text in df.select("v", shortest_decimal_text("v")).collect():
+        want = format(Decimal(repr(value)), "f")
+        want = repr(value) if value == 0 else want if "." in want else want + ".0"
+        assert float(text) == value and len(text) == len(want), (text, want)
+    odd = spark.createDataFrame([(float("nan"),), (float("-inf"),), (None,)], "v double")
+    assert [r[0] for r in odd.select(shortest_decimal_text("v")).collect()] == [None] * 3
+
+
+def test_lines_of_many_files_are_numbered_once_each(spark, tmp_path):
+    from tickerscope.sources import csv_files
+    path, out = str(tmp_path / "lines"), str(tmp_path / "numbered")
+    csv_files.write_csv(spark.range(0, 400_000, numPartitions=7), path)
+    csv_files.read_lines(spark, path, "id").write.parquet(out)
+    got = spark.read.parquet(out).selectExpr("count(distinct line_no)", "min(line_no)", "max(line_no)",
+                                             "count(distinct line)").first()
+    assert tuple(got) == (400_001, 1, 400_001, 400_001)
+
+
+def test_union_of_batches(spark):
+    from tickerscope.operators.frames import union_batches
+    schema = spark.range(0).schema
+    assert union_batches(spark, [], schema).count() == 0
+    assert union_batches(spark, [spark.range(2), spark.range(3)], schema).count() == 5

@@ -7,7 +7,6 @@ from tickerscope.functions.text import (
     percent_encode,
     scrub_text,
     strip_unicode_space,
-    usable_text,
 )
 from tickerscope.functions.numeric import (
     decimal_text_value,
@@ -20,6 +19,6 @@ from tickerscope.functions.numeric import (
 
 __all__ = [
     "is_valid_key", "normalize_name", "pad_spaces", "percent_encode", "scrub_text",
-    "strip_unicode_space", "usable_text", "decimal_text_value", "digits_value",
+    "strip_unicode_space", "decimal_text_value", "digits_value",
     "format_decimal_comma", "is_decimal_text", "is_digits", "shortest_decimal_text",
 ]

@@ -59,12 +59,31 @@ def _sql(name: str) -> str:
 def shortest_decimal_text(c) -> Column:
     """Shortest decimal text that reads back to the same double, no exponent.
 
-    The cast to decimal takes the double's shortest representation; trailing
-    zeros of the fraction are then removed, keeping at least one digit after
-    the point ('1.0', '0.0001', '-0.25').  Zero keeps its sign ('-0.0').
+    At least one digit follows the point ('1.0', '0.0001', '-0.25'); zero keeps
+    its sign ('-0.0'); NaN and the infinities have no decimal text and give NULL.
+    The cast to text may carry one digit too many, so one digit less is tried first.
     """
     c = _col(c)
-    plain = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    trimmed = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(c == 0, c.cast("string")).otherwise(trimmed)
+    size = F.abs(c)
+    text = size.cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    power = F.when(text.contains("E"), F.substring_index(text, "E", -1)).otherwise("0").cast("int")
+    exponent = power - F.length(F.substring_index(mantissa, ".", -1))
+    digits = F.translate(mantissa, ".", "").try_cast("bigint")
+    cut = F.call_function("div", digits, F.lit(10))
+    forms = F.array(*(F.struct(d.cast("string").alias("digits"), e.alias("exponent"))
+                      for d, e in ((cut, exponent + 1), (cut + 1, exponent + 1), (digits, exponent))))
+    same = F.filter(forms, lambda x: F.concat_ws("E", x["digits"], x["exponent"].cast("string"))
+                    .try_cast("double") == size)
+    plain = F.get(F.transform(same, lambda x: _placed(x["digits"], x["exponent"])), F.lit(0))
+    return F.when(c == 0, c.cast("string")) \
+        .when(size < float("inf"), F.concat(F.when(c < 0, "-").otherwise(""), plain))
+
+
+def _placed(digits: Column, exponent: Column) -> Column:
+    """``digits`` times ten to the ``exponent`` as decimal text with a point."""
+    whole = F.length(digits) + exponent
+    return F.when(exponent >= 0, F.concat(digits, F.repeat(F.lit("0"), exponent), F.lit(".0"))) \
+        .when(whole > 0, F.concat(F.substr(digits, F.lit(1), whole), F.lit("."),
+                                  F.substr(digits, whole + 1))) \
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits))

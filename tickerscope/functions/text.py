@@ -30,11 +30,6 @@ def is_valid_key(c) -> Column:
     return c.isNotNull() & ~c.isin(*INVALID_KEY_TEXTS)
 
 
-def usable_text(c) -> Column:
-    """The value when it is a valid key, else NULL."""
-    c = _col(c)
-    return F.when(is_valid_key(c), c)
-
 
 def normalize_name(c) -> Column:
     """Lower-case, turn each run of non letters/digits into one space, trim.
