@@ -140,3 +140,28 @@ def test_reports_agree_with_flattened_rows(spark, sf_mid):
     rows = news_replies.refresh_news_from_replies(t.watchlist, t.responses, run) \
         .groupBy("Company_Name").count().collect()
     assert news_report == {r.Company_Name: r["count"] for r in rows}
+
+
+def test_only_strict_json_is_usable(spark):
+    payloads = ['{"bestMatches": []} trailing', "{'bestMatches': []}", '{"bestMatches": [NaN]}',
+                '{"bestMatches": []}]', '{"bestMatches": []}, {}', "", " ", "[]", '{"bestMatches": [',
+                ' {"bestMatches": []} \n', '{"bestMatches": [{"9. matchScore": "1"}]}']
+    resp = responses(spark, [(i, "symbol_search", str(i), RUN, T0, T0, p) for i, p in enumerate(payloads)])
+    got = {r.response_id: r.status for r in rp.reply_status(resp).collect()}
+    assert [got[i] for i in range(len(payloads))] == ["malformed"] * 9 + ["empty", "ok"]
+
+
+def test_text_of_an_object_is_no_article(spark):
+    payload = json.dumps({"articles": {"results": ['{"title": "x"}', {"title": "y"}, 3, None]}})
+    resp = responses(spark, [(1, "article_search", "A", RUN, T0, T0, payload)])
+    assert [(r.position, r.title) for r in rp.article_elements(resp).collect()] == [(2, "y")]
+    count = rp.element_counts(resp, "article_search").first()
+    assert (count.n_rows, count.n_rejected) == (1, 3)
+
+
+def test_volume_that_does_not_fit_is_named(spark):
+    bar = {"5. adjusted close": "1.0", "6. volume": "9" * 20}
+    resp = responses(spark, [(1, "daily_series", "A", RUN, T0, T0,
+                              json.dumps({"Time Series (Daily)": {"2024-03-01": bar}}))])
+    row = rp.series_bars(resp).first()
+    assert (row.accepted, row.reject_field, row.raw_value) == (False, "6. volume", "9" * 20)

@@ -4,8 +4,9 @@ Each reply row carries the request key and the raw JSON ``payload``.  The
 shape of a payload decides its status, first rule that applies:
 
 * ``no_response``  – NULL payload (or no reply row at all),
-* ``malformed``    – not JSON, the JSON null, not an object, or the root
-  (or an enclosing object) present with the wrong type,
+* ``malformed``    – not JSON (text after the object, single quotes and a bare
+  NaN included), the JSON null, not an object, or the root (or an enclosing
+  object) present with the wrong type,
 * ``missing_root`` – a JSON object without the root (a quota notice),
 * ``empty``        – the root holds no elements,
 * ``ok``           – at least one element.
@@ -20,8 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerscope.functions.numeric import decimal_text_value, digits_value, is_decimal_text, \
-    is_digits
+from tickerscope.functions.numeric import decimal_text_value, digits_value, is_decimal_text
 from tickerscope.operators.ranking import top_n_per_group
 
 SYMBOL_SEARCH = "symbol_search"
@@ -85,12 +85,31 @@ def _status(payload: Column, elements: Column, fallback: list[tuple[Column, str]
     return expr.otherwise("malformed")
 
 
+#: JSON as the standard has it.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether the payload is one JSON object and nothing else.
+
+    It is read as the first of two items of a list, so that text after the
+    object breaks the list or changes its length.
+    """
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<struct<_: string>>",
+                       STRICT)
+    return F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
+def _root(payload: Column, schema: str) -> Column:
+    return F.when(is_json_object(payload), F.from_json(payload, schema))
+
+
 def symbol_search_shape(payload: Column) -> tuple[Column, Column]:
     """(status, array of candidate element texts)."""
-    arr = F.from_json(payload, "struct<bestMatches: array<string>>")["bestMatches"]
+    arr = _root(payload, "struct<bestMatches: array<string>>")["bestMatches"]
     keys = F.json_object_keys(payload)
     status = _status(payload, arr, [
-        (keys.isNull(), "malformed"),
+        (~is_json_object(payload) | keys.isNull(), "malformed"),
         (~F.array_contains(keys, "bestMatches"), "missing_root"),
     ])
     return status, arr
@@ -98,24 +117,28 @@ def symbol_search_shape(payload: Column) -> tuple[Column, Column]:
 
 def daily_series_shape(payload: Column) -> tuple[Column, Column]:
     """(status, map date-text -> bar element text)."""
-    series = F.from_json(payload, f"struct<`{SERIES_ROOT}`: map<string, string>>")[SERIES_ROOT]
+    series = _root(payload, f"struct<`{SERIES_ROOT}`: map<string, string>>")[SERIES_ROOT]
     keys = F.json_object_keys(payload)
     status = _status(payload, series, [
-        (keys.isNull(), "malformed"),
+        (~is_json_object(payload) | keys.isNull(), "malformed"),
         (~F.array_contains(keys, SERIES_ROOT), "missing_root"),
     ])
     return status, series
 
 
 def article_search_shape(payload: Column) -> tuple[Column, Column]:
-    """(status, array of article element texts)."""
-    results = F.from_json(payload, "struct<articles: struct<results: array<string>>>")[
+    """(status, array of article element texts; NULL for elements that aren't objects)."""
+    texts = _root(payload, "struct<articles: struct<results: array<string>>>")[
         "articles"]["results"]
+    # a string that holds the text of an object looks like one in ``texts``
+    values = F.try_variant_get(F.try_parse_json(payload), "$.articles.results", "array<variant>")
+    is_object = F.transform(values, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    results = F.transform(texts, lambda x, i: F.when(F.coalesce(F.get(is_object, i), F.lit(True)), x))
     keys = F.json_object_keys(payload)
     articles_text = F.from_json(payload, "struct<articles: string>")["articles"]
     inner_keys = F.json_object_keys(articles_text)
     status = _status(payload, results, [
-        (keys.isNull(), "malformed"),
+        (~is_json_object(payload) | keys.isNull(), "malformed"),
         (~F.array_contains(keys, "articles"), "missing_root"),
         (inner_keys.isNull(), "malformed"),
         (~F.array_contains(inner_keys, "results"), "missing_root"),
@@ -207,7 +230,7 @@ def series_bars(replies: DataFrame) -> DataFrame:
     close_text = F.col("_b")[ADJ_CLOSE]
     volume_text = F.col("_b")[VOLUME]
     close_ok = is_decimal_text(close_text)
-    volume_ok = is_digits(volume_text)
+    volume_ok = digits_value(volume_text).isNotNull()  # digits that fit
     return out.select(
         "response_id", "run_date", "request_key", "date_key",
         F.try_to_date(F.col("date_key"), "yyyy-MM-dd").alias("Date"),
@@ -215,7 +238,7 @@ def series_bars(replies: DataFrame) -> DataFrame:
         volume_text.alias("volume_text"),
         decimal_text_value(close_text).alias("adjusted_close"),
         digits_value(volume_text).alias("volume"),
-        (close_ok & volume_ok & digits_value(volume_text).isNotNull()).alias("accepted"),
+        (close_ok & volume_ok).alias("accepted"),
         F.when(~close_ok, F.lit(ADJ_CLOSE)).when(~volume_ok, F.lit(VOLUME)).alias("reject_field"),
         F.when(~close_ok, close_text).when(~volume_ok, volume_text).alias("raw_value"),
     )
@@ -254,7 +277,7 @@ def article_elements(replies: DataFrame) -> DataFrame:
 
 def _bar_accepted(bar_text: Column) -> Column:
     b = F.from_json(bar_text, _ddl_struct([ADJ_CLOSE, VOLUME]))
-    return is_decimal_text(b[ADJ_CLOSE]) & is_digits(b[VOLUME]) & digits_value(b[VOLUME]).isNotNull()
+    return is_decimal_text(b[ADJ_CLOSE]) & digits_value(b[VOLUME]).isNotNull()
 
 
 def element_counts(replies: DataFrame, kind: str) -> DataFrame:
