@@ -18,4 +18,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     base = str(data_root / folder)
     got = getattr(jobs, name)(spark, base).collect()
     ref = duck(base).execute(reference_sql(name)).fetchall()
+    if name.endswith("_csv_lines"):  # data lines may come in any order
+        assert sorted(r[0] for r in got) == list(range(1, len(got) + 1))
+        got, ref = ([(n == 1, line) for n, line in rows] for rows in (got, ref))
     assert_same_bag(got, ref)

@@ -19,7 +19,7 @@ from tickerscope.session import build_session
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "base"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "base"])
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -1,12 +1,15 @@
 """Runnable jobs: each takes (spark, data folder) and returns its result DataFrame.
 
 The data folder holds the stored tables (see :mod:`tickerscope.sources.tables`).
-Jobs that publish a snapshot or keep a history write it below the shared
-checkpoint folder (``spark.checkpoint.dir``) and return what they wrote.
+Jobs that publish a snapshot take the folder that keeps it (``snapshot``): each
+refresh replaces what the folder held, and exports serve what it holds.  Without
+one they use a fresh folder below ``spark.checkpoint.dir``, as histories do.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,18 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _new_version(spark: SparkSession, snapshot: str | None, name: str) -> str:
+    """Where the next version of a stored snapshot goes."""
+    return merge.next_path(spark, snapshot or scratch_path(spark, name))
+
+
+def _stored(spark: SparkSession, snapshot: str, what: str) -> str:
+    path = merge.latest_path(spark, snapshot)
+    if path is None:
+        raise LookupError(f"{what}: not found (nothing stored)")
+    return path
+
+
 # ----------------------------------------------------------------------------- news search
 
 
@@ -77,11 +92,12 @@ def blacklisted_source_hits(spark: SparkSession, base: str) -> DataFrame:
     return news.blacklisted_source_hits(t.blacklist, t.articles, t.watchlist)
 
 
-def refresh_news_from_articles(spark: SparkSession, base: str) -> DataFrame:
+def refresh_news_from_articles(spark: SparkSession, base: str,
+                               snapshot: str | None = None) -> DataFrame:
     """Build the news snapshot from the corpus and replace the stored CSV with it."""
     t = Tables(spark, base)
     rows = _materialized(news.refresh_news_from_articles(t.watchlist, t.blacklist, t.articles))
-    write_news_snapshot(rows, scratch_path(spark, "news-snapshot"))
+    write_news_snapshot(rows, _new_version(spark, snapshot, "news-snapshot"))
     return rows
 
 
@@ -101,13 +117,19 @@ def news_csv_lines(spark: SparkSession, base: str) -> DataFrame:
     return csv_files.read_lines(spark, path, ",".join(news.NEWS_COLUMNS))
 
 
-def export_news_json(spark: SparkSession, base: str) -> DataFrame:
-    """Store the news snapshot, read it back with its schema, serve it as JSON records."""
-    t = Tables(spark, base)
-    rows = news.refresh_news_from_articles(t.watchlist, t.blacklist, t.articles)
-    path = scratch_path(spark, "news-snapshot")
-    write_news_snapshot(rows, path)
-    stored = csv_files.read_csv(spark, path, NEWS_SCHEMA, sep=",", null_text="")
+def export_news_json(spark: SparkSession, base: str, snapshot: str | None = None) -> DataFrame:
+    """Serve the stored news snapshot as JSON records; an empty or absent one is not found.
+
+    Without a ``snapshot`` folder the snapshot is built and stored first.
+    """
+    if snapshot is None:
+        snapshot = scratch_path(spark, "news-snapshot")
+        t = Tables(spark, base)
+        rows = news.refresh_news_from_articles(t.watchlist, t.blacklist, t.articles)
+        with suppress(csv_files.EmptySnapshotError):
+            write_news_snapshot(rows, merge.next_path(spark, snapshot))
+    stored = csv_files.read_csv(spark, _stored(spark, snapshot, "news snapshot"), NEWS_SCHEMA,
+                                sep=",", null_text="")
     return csv_files.to_json_records(csv_files.require_rows(stored, "news snapshot"))
 
 
@@ -155,11 +177,12 @@ def article_reply_rows(spark: SparkSession, base: str) -> DataFrame:
     return news_replies.article_reply_rows(Tables(spark, base).responses)
 
 
-def refresh_news_from_replies(spark: SparkSession, base: str) -> DataFrame:
+def refresh_news_from_replies(spark: SparkSession, base: str,
+                              snapshot: str | None = None) -> DataFrame:
     """Build the news snapshot from landed replies and replace the stored CSV with it."""
     t = Tables(spark, base)
     rows = _materialized(news_replies.refresh_news_from_replies(t.watchlist, t.responses))
-    write_news_snapshot(rows, scratch_path(spark, "news-snapshot"))
+    write_news_snapshot(rows, _new_version(spark, snapshot, "news-snapshot"))
     return rows
 
 
@@ -181,19 +204,21 @@ def latest_bars_per_ticker(spark: SparkSession, base: str) -> DataFrame:
     return quotes.latest_bars_per_ticker(Tables(spark, base).bars)
 
 
-def refresh_quotes_from_bars(spark: SparkSession, base: str) -> DataFrame:
+def refresh_quotes_from_bars(spark: SparkSession, base: str,
+                             snapshot: str | None = None) -> DataFrame:
     """Build the quotes snapshot from the provider history and replace the stored CSV."""
     t = Tables(spark, base)
     rows = _materialized(quotes.refresh_quotes_from_bars(t.symbols, t.bars))
-    csv_files.write_decimal_comma_csv(rows, scratch_path(spark, "quotes-snapshot"))
+    csv_files.write_decimal_comma_csv(rows, _new_version(spark, snapshot, "quotes-snapshot"))
     return rows
 
 
-def refresh_quotes_from_replies(spark: SparkSession, base: str) -> DataFrame:
+def refresh_quotes_from_replies(spark: SparkSession, base: str,
+                                snapshot: str | None = None) -> DataFrame:
     """Build the quotes snapshot from landed replies and replace the stored CSV."""
     t = Tables(spark, base)
     rows = _materialized(quotes.refresh_quotes_from_replies(t.symbols, t.responses))
-    csv_files.write_decimal_comma_csv(rows, scratch_path(spark, "quotes-snapshot"))
+    csv_files.write_decimal_comma_csv(rows, _new_version(spark, snapshot, "quotes-snapshot"))
     return rows
 
 
@@ -231,7 +256,7 @@ def merge_quote_history(spark: SparkSession, base: str) -> DataFrame:
         batch = by_run.where(F.col("run_date") == F.lit(run).cast("date")).drop("run_date") \
             .dropDuplicates(list(quotes.QUOTE_KEY)) \
             .withColumn("last_run", F.lit(run).cast("date"))
-        merge.upsert(spark, table_dir, batch, quotes.QUOTE_KEY)
+        merge.upsert(spark, table_dir, batch, quotes.QUOTE_KEY, "last_run")
     return merge.read_latest(spark, table_dir)
 
 
@@ -253,28 +278,40 @@ def load_quotes_snapshot_csv(spark: SparkSession, base: str) -> DataFrame:
     return csv_files.read_decimal_comma_csv(spark, path, QUOTES_SCHEMA)
 
 
-def export_quotes_json(spark: SparkSession, base: str) -> DataFrame:
-    """Serve the stored quotes snapshot as JSON records; an empty snapshot is not found."""
-    stored = load_quotes_snapshot_csv(spark, base)
+def export_quotes_json(spark: SparkSession, base: str, snapshot: str | None = None) -> DataFrame:
+    """Serve the stored quotes snapshot as JSON records; an empty or absent one is not found.
+
+    Without a ``snapshot`` folder the snapshot is built and stored first.
+    """
+    if snapshot is None:
+        snapshot = scratch_path(spark, "quotes-snapshot")
+        t = Tables(spark, base)
+        with suppress(csv_files.EmptySnapshotError):
+            csv_files.write_decimal_comma_csv(quotes.refresh_quotes_from_bars(t.symbols, t.bars),
+                                              merge.next_path(spark, snapshot))
+    stored = csv_files.read_decimal_comma_csv(spark, _stored(spark, snapshot, "quotes snapshot"),
+                                              QUOTES_SCHEMA)
     return csv_files.to_json_records(csv_files.require_rows(stored, "quotes snapshot"))
 
 
 # ----------------------------------------------------------------------------- symbols
 
 
-def resolve_symbols_from_replies(spark: SparkSession, base: str) -> DataFrame:
+def resolve_symbols_from_replies(spark: SparkSession, base: str,
+                                 snapshot: str | None = None) -> DataFrame:
     """Resolve tickers from landed replies and replace the stored symbols CSV."""
     t = Tables(spark, base)
     rows = _materialized(symbols.resolve_symbols_from_replies(t.companies, t.responses))
-    csv_files.write_csv(rows, scratch_path(spark, "symbols-snapshot"))
+    csv_files.write_csv(rows, _new_version(spark, snapshot, "symbols-snapshot"))
     return rows
 
 
-def resolve_symbols_from_listings(spark: SparkSession, base: str) -> DataFrame:
+def resolve_symbols_from_listings(spark: SparkSession, base: str,
+                                  snapshot: str | None = None) -> DataFrame:
     """Resolve tickers from the security master and replace the stored symbols CSV."""
     t = Tables(spark, base)
     rows = _materialized(symbols.resolve_symbols_from_listings(t.companies, t.listings))
-    csv_files.write_csv(rows, scratch_path(spark, "symbols-snapshot"))
+    csv_files.write_csv(rows, _new_version(spark, snapshot, "symbols-snapshot"), allow_empty=True)
     return rows
 
 
@@ -283,7 +320,7 @@ def load_symbols_snapshot_csv(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     rows = symbols.resolve_symbols_from_listings(t.companies, t.listings)
     path = scratch_path(spark, "symbols-snapshot")
-    csv_files.write_csv(rows, path)
+    csv_files.write_csv(rows, path, allow_empty=True)
     return csv_files.read_csv(spark, path, csv_files.string_schema(symbols.SYMBOL_COLUMNS))
 
 

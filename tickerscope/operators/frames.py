@@ -1,41 +1,24 @@
-"""Small table helpers: fixed output layouts, batch unions, key guards, counts."""
+"""Small table helpers: batch unions and rendering as text."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerscope.functions.text import is_valid_key
 
+def union_batches(spark: SparkSession, batches: Iterable[DataFrame], schema: StructType) -> DataFrame:
+    """All rows of the batches in the columns of ``schema``; no batches give the empty table."""
+    rows = (b.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) for b in batches)
+    return reduce(DataFrame.unionByName, rows, spark.createDataFrame([], schema))
 
-def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Output columns named and ordered as ``mapping`` (output -> input column)."""
-    return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
-def union_batches(batches: Iterable[DataFrame], schema: StructType) -> DataFrame:
-    """UNION ALL of batches by column name onto an empty table with fixed columns."""
-    spark_df = None
-    for b in batches:
-        b = b.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        spark_df = b if spark_df is None else spark_df.unionByName(b)
-    if spark_df is None:
-        raise ValueError("no batches")
-    return spark_df
 
 
-def filter_valid_keys(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is usable: not NULL, '' or 'N/A' (exact)."""
-    return df.where(is_valid_key(key))
-
-
-def count_per(df: DataFrame, key: str, name: str = "n") -> DataFrame:
-    """Row count per key value."""
-    return df.groupBy(key).agg(F.count("*").alias(name))
-
 
 def render_strings(df: DataFrame, timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss'Z'") -> DataFrame:
     """Every value as text, '' when absent (dates 'yyyy-MM-dd', timestamps ISO UTC)."""

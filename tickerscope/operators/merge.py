@@ -1,18 +1,19 @@
-"""Keyed upserts into a stored, versioned table.
+"""Stored tables that are replaced as a whole: snapshots and keyed histories.
 
-Each upsert writes a complete new version folder (``v000001``, ...) next to
-the previous ones and never rewrites the folder it reads from; readers take
-the newest complete version.  Applying the same batch twice gives the same
-rows, so a rerun after a failure is harmless.
+Each write makes a complete new version folder (``v000001``, ...) next to the
+previous ones and never touches those; readers take the newest complete
+version, so a write that fails midway leaves the stored rows as they were.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tickerscope.operators.ranking import top_n_per_group
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _DONE = "_SUCCESS"
@@ -25,45 +26,58 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
-def versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Complete versions (those with a success marker), oldest first."""
+def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
+    """Number of each version folder, and whether its write was completed."""
     fs, root, jvm = _hadoop_fs(spark, table_dir)
     if not fs.exists(root):
-        return []
-    out = []
+        return {}
+    found = {}
     for status in fs.listStatus(root):
         m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE)):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        if m:
+            found[int(m.group(1))] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _DONE))
+    return found
+
+
+def latest_path(spark: SparkSession, table_dir: str) -> str | None:
+    """Folder of the newest complete version; None where nothing is stored."""
+    done = [v for v, complete in _versions(spark, table_dir).items() if complete]
+    return f"{table_dir.rstrip('/')}/v{max(done):06d}" if done else None
+
+
+def next_path(spark: SparkSession, table_dir: str) -> str:
+    """Folder that the next version is to be written to."""
+    return f"{table_dir.rstrip('/')}/v{max(_versions(spark, table_dir), default=0) + 1:06d}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
-    vs = versions(spark, table_dir)
-    if not vs:
+    path = latest_path(spark, table_dir)
+    if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{table_dir.rstrip('/')}/v{vs[-1]:06d}")
+    return reader.parquet(path)
 
 
-def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key_cols: Sequence[str]) -> str:
-    """Replace rows of ``updates``' keys (NULLs equal), keep other stored rows.
+def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key_cols: Sequence[str],
+           newest: str, earliest: str | None = None) -> str:
+    """Replace stored rows of ``updates``' keys (NULLs equal), keep the other ones.
 
-    ``updates`` must hold at most one row per key.  Returns the new version path.
+    Of a key's rows the one with the greatest ``newest`` stays, the update's if
+    they are equal, so applying any earlier batch again changes nothing.  The
+    least ``earliest`` of a key is carried over.  ``updates`` must hold at most
+    one row per key.  Returns the new version's path.
     """
+    rows = updates.withColumn("_new", F.lit(True))
     current = read_latest(spark, table_dir, updates.schema)
-    if current is None:
-        merged = updates
-    else:
-        cond = reduce(lambda a, b: a & b,
-                      [current[c].eqNullSafe(updates[c]) for c in key_cols])
-        kept = current.join(updates.select(*key_cols), cond, "left_anti")
-        merged = kept.unionByName(updates)
-    vs = versions(spark, table_dir)
-    nxt = (vs[-1] + 1) if vs else 1
-    path = f"{table_dir.rstrip('/')}/v{nxt:06d}"
-    merged.write.mode("overwrite").parquet(path)
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("_new", F.lit(False)))
+    if earliest is not None:
+        rows = rows.withColumn(earliest, F.min(earliest).over(Window.partitionBy(*key_cols)))
+    merged = top_n_per_group(rows, key_cols, [F.col(newest).desc_nulls_last(), F.col("_new").desc()],
+                             1, "_pick").drop("_new", "_pick")
+    path = next_path(spark, table_dir)
+    merged.write.parquet(path)
     return path
 
 
-__all__ = ["upsert", "read_latest", "versions"]
+__all__ = ["upsert", "read_latest", "latest_path", "next_path"]

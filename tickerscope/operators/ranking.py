@@ -21,18 +21,6 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     return ranked if n is None else ranked.where(F.col(rank_col) <= n)
 
 
-def latest_per_key(df: DataFrame, key_cols: Sequence[str], version_cols: Sequence[str],
-                   value_cols: Sequence[str]) -> DataFrame:
-    """One row per key: the values of the greatest version.
-
-    ``max(struct(version..., values...))`` is a plain aggregate with a
-    map-side partial step, so a key with very many versions is combined
-    before the shuffle.  Rows equal in key and version are assumed equal.
-    """
-    packed = F.max(F.struct(*[F.col(c) for c in version_cols], *[F.col(c) for c in value_cols]))
-    out = df.groupBy(*key_cols).agg(packed.alias("_v"))
-    return out.select(*key_cols, *[F.col("_v")[c].alias(c) for c in [*version_cols, *value_cols]])
-
 
 def latest_versions_top_n(df: DataFrame, group_col: str, item_col: str, version_col: str,
                           n: int | None) -> DataFrame:

@@ -179,11 +179,13 @@ def article_previews(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
     """Flagship rows with the body cut to ``n`` code points (-1: whole body)."""
     ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
         .select("Company_Name", "article_id")
-    ranked = attach_articles(ranked, articles, ("title", "body"), watchlist)
     body = F.col("body")
-    preview = body if n < 0 else F.substring(body, 1, n)
-    return ranked.select("Company_Name", "article_id", "title", preview.alias("preview"),
-                         F.char_length(body).cast("int").alias("body_chars"))
+    # cut where the articles are scanned, so that whole bodies are never shuffled
+    cut = window_articles(articles, as_of).select(
+        "article_id", "title", (body if n < 0 else F.substring(body, 1, n)).alias("preview"),
+        F.char_length(body).cast("int").alias("body_chars"))
+    return attach_articles(ranked, cut, ("title", "preview", "body_chars"), watchlist) \
+        .select("Company_Name", "article_id", "title", "preview", "body_chars")
 
 
 #: Article field groups a search can include, and the columns each brings.
@@ -223,7 +225,7 @@ def news_snapshot_rows(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> D
             "source_title", "source_rank", "source_country")
     ranked = watchlist_news(watchlist, blacklist, articles, as_of) \
         .select("Company_Name", "article_id")
-    ranked = attach_articles(ranked, articles, cols, watchlist)
+    ranked = attach_articles(ranked, window_articles(articles, as_of), cols, watchlist)
     return ranked.select(
         F.col("Company_Name"),
         F.col("title").alias("Title"),

@@ -101,23 +101,12 @@ def news_history_by_run(watchlist: DataFrame, responses: DataFrame, runs=None) -
                        F.col("e.source_title").alias("source_title"))
 
 
-def news_history_batch(watchlist: DataFrame, responses: DataFrame, run_date) -> DataFrame:
-    """One run's (Company_Name, uri) rows; within a reply the later element wins."""
-    return news_history_by_run(watchlist, responses, [run_date]).drop("run_date")
-
 
 def merge_news_batch(spark: SparkSession, table_dir: str, batch: DataFrame, run_date) -> str:
     """Upsert one run into the stored history, keeping each key's first run."""
     run = F.lit(run_date).cast("date")
-    current = merge.read_latest(spark, table_dir)
-    if current is None:
-        updates = batch.withColumn("first_run", run).withColumn("last_run", run)
-        return merge.upsert(spark, table_dir, updates, HISTORY_KEY)
-    firsts = current.select(*HISTORY_KEY, F.col("first_run").alias("_first"))
-    updates = batch.join(firsts, list(HISTORY_KEY), "left") \
-        .withColumn("first_run", F.coalesce(F.least("_first", run), run)).drop("_first") \
-        .withColumn("last_run", run)
-    return merge.upsert(spark, table_dir, updates, HISTORY_KEY)
+    updates = batch.withColumn("first_run", run).withColumn("last_run", run)
+    return merge.upsert(spark, table_dir, updates, HISTORY_KEY, "last_run", "first_run")
 
 
 def merge_news_history(spark: SparkSession, watchlist: DataFrame, responses: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerscope.functions.text import is_valid_key, percent_encode
 from tickerscope.operators import replies as rp
-from tickerscope.operators.ranking import latest_per_key, latest_versions_top_n
+from tickerscope.operators.ranking import latest_versions_top_n
 
 #: Bars kept per ticker ("compact" history).
 COMPACT_BARS = 100
@@ -33,10 +33,6 @@ def valid_symbol_rows(symbols: DataFrame) -> DataFrame:
     return symbols.where(is_valid_key("Stock_Symbol")).distinct()
 
 
-def corrected_bars(bars: DataFrame, values=BAR_VALUES) -> DataFrame:
-    """One bar per (Stock_Symbol, Date): the version with the latest updated_at."""
-    return latest_per_key(bars, ["Stock_Symbol", "Date"], ["updated_at"], values)
-
 
 def latest_bars(bars: DataFrame, n: int | None = COMPACT_BARS,
                 values=("close", "adjusted_close", "volume")) -> DataFrame:
@@ -58,14 +54,12 @@ def refresh_quotes_from_bars(symbols: DataFrame, bars: DataFrame,
                              n: int = COMPACT_BARS) -> DataFrame:
     """Quotes snapshot from the provider history; prices made positive.
 
-    Bars are first cut to the tickers of the stored map (a semi join the
-    small side of which AQE broadcasts), so only needed histories are
-    ranked.  Bars with NULL adjusted close or volume are rejected.
+    Bars are ranked before they meet the stored map, so that each ticker is
+    down to its newest days when rows are joined, however long its history.
+    Bars with NULL adjusted close or volume are rejected.
     """
     rows = valid_symbol_rows(symbols)
-    tickers = rows.select("Stock_Symbol").distinct()
-    needed = bars.join(tickers, "Stock_Symbol", "left_semi")
-    kept = latest_bars(needed, n, values=("adjusted_close", "volume")) \
+    kept = latest_bars(bars, n, values=("adjusted_close", "volume")) \
         .where(F.col("adjusted_close").isNotNull() & F.col("volume").isNotNull())
     joined = rows.join(kept.select("Stock_Symbol", "Date", "adjusted_close", "volume"),
                        "Stock_Symbol")

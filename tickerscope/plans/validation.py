@@ -62,7 +62,9 @@ def tickers_without_bars(symbols: DataFrame, bars: DataFrame, listings: DataFram
     """Valid map tickers with no price history, and whether they are still listed."""
     valid = symbols.where(is_valid_key("Stock_Symbol"))
     per = valid.groupBy("Stock_Symbol").agg(F.count_distinct("Company_ID").alias("n_companies"))
-    missing = per.join(bars.select("Stock_Symbol"), "Stock_Symbol", "left_anti")
+    # one row per ticker before the join: a long history must not become its build side
+    known = bars.select("Stock_Symbol").distinct()
+    missing = per.join(known, "Stock_Symbol", "left_anti")
     listed = listings.select("Stock_Symbol").withColumn("listed", F.lit(True))
     return missing.join(listed, "Stock_Symbol", "left").select(
         "Stock_Symbol", F.coalesce("listed", F.lit(False)).alias("listed"),

@@ -67,13 +67,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "use_utc", "checkpoint_root", "scratch_path", "is_local_path",
-           "local_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "use_utc", "checkpoint_root", "scratch_path", "DEFAULT_CONF"]

@@ -57,18 +57,18 @@ def string_schema(columns: Sequence[str]) -> StructType:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", null_text: str = "",
               allow_empty: bool = False) -> None:
-    """Replace the CSV dataset at ``path`` (one header per part file).
+    """Write a new CSV dataset at ``path`` (one header per part file).
 
     NULL is written as ``null_text`` ('' gives an empty unquoted field).
     The rows are computed once and kept (memory, spilling to disk) while
     the table is checked for rows and written, so an empty refresh is
-    refused before the old snapshot is touched, without computing twice.
+    refused without computing twice.  An existing dataset is never overwritten.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not allow_empty and kept.isEmpty():
-            raise EmptySnapshotError(f"refusing to replace {path} with an empty table")
-        (kept.write.mode("overwrite").options(**EXACT_WRITE)
+            raise EmptySnapshotError(f"refusing to write an empty table to {path}")
+        (kept.write.options(**EXACT_WRITE)
          .option("sep", sep).option("nullValue", null_text)
          .option("timestampFormat", TIMESTAMP_FORMAT).option("dateFormat", DATE_FORMAT)
          .csv(path))
@@ -90,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
 
 def write_decimal_comma_csv(df: DataFrame, path: str, scale: int = 2, sep: str = ";",
                             allow_empty: bool = False) -> None:
-    """Replace a ';' snapshot whose doubles carry ``scale`` places and a decimal comma."""
+    """Write a ';' snapshot whose doubles carry ``scale`` places and a decimal comma."""
     cols = [format_decimal_comma(F.col(f.name), scale).alias(f.name)
             if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema.fields]
     write_csv(df.select(*cols), path, sep=sep, allow_empty=allow_empty)
@@ -111,11 +111,11 @@ def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
     """(line_no, line) of a CSV dataset: the header once as line 1, data lines after.
 
     Lines are split at '\\n' only, so a quoted '\\r' stays inside its line.
-    Data lines are numbered 2.. in binary order of their text (a distributed
-    range sort), without gathering them in one task.
+    Data lines are numbered 2.. in the order in which the files are scanned,
+    which is the same each time, without gathering them in one task.
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    data = lines.where(F.col("value") != F.lit(header)).orderBy("value")
+    data = lines.where(F.col("value") != F.lit(header))
     body = with_row_numbers(data, "line_no", start=2) \
         .select("line_no", F.col("value").alias("line"))
     head = spark.range(1).select(F.lit(1).cast("bigint").alias("line_no"),
