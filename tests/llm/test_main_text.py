@@ -24,6 +24,30 @@ def test_markup(field):
     assert field.main_text("") == field.main_text("<") [:0] == ""
 
 
+@pytest.mark.parametrize("before", [
+    '<head><meta charset="utf-8"><title>no</title><script>"<body><p>no"</script><body>',
+    "<head><title>no<body>", "<head><title>no</head><body>", '<svg viewBox="0 0 1 1"/>',
+    "<svg><path d='M0'><text>no</text>", "<svg><path>", "<select><option>no", "<canvas>", "<template>",
+    "<svg><svg><text>no</text></svg><text>no</text></svg>"])
+def test_hidden_elements_end(field, before):
+    article = "<article><h1>Title</h1><p>The text <svg><text>no</text></svg>stays.</p></article>"
+    assert field.main_text(before + article) == "Title\nThe text stays."
+
+
+def test_custom_elements_are_text(field):
+    page = "<article><title-card>One card.</title-card><select-box>Two boxes.</select-box></article>"
+    assert field.main_text(page) == "One card.\nTwo boxes."
+
+
+def test_unclosed_script_is_code(field):
+    assert field.main_text("<article><p>Yes it is.</p></article><script>a = '<p>No.</p>'") == "Yes it is."
+
+
+def test_many_unclosed_elements_take_linear_time(field):
+    page = "<article>" + "<p>word<svg><title>" * 20_000
+    assert field.main_text(page) == "\n".join(["word"] * 20_000)
+
+
 def test_rows(spark, field):
     pages = spark.createDataFrame(
         [(1, None, 5), (2, "", 5), (3, "<article><p>Yes it is.</p></article>", 5),

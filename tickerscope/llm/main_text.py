@@ -18,8 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|template|noscript|svg|iframe|textarea|select|head|title|object|canvas"
+#: Elements whose content is never text of the page and no markup either: they end at the
+#: first closing tag.
+RAW = set("script style noscript iframe textarea title".split())
+#: Elements whose content is never text of the page, but markup that can hold more of them.
+NESTED = set("template svg select object canvas".split())
 #: Elements that don't break a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
              "samp small span strike strong sub sup time tt u var wbr".split())
@@ -29,13 +32,60 @@ VOID = set("area base col embed hr img input link meta param source track".split
 #: Elements that end when the next of their kind begins.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th",
                   "th": "td th", "option": "option"}
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.S | re.I)
+ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>|<[!?/][^>]*>", re.S)
+#: Tags that hidden elements without a closing tag end at; <a> and <font> also exist in drawings.
+CONTENT = re.compile("</?(?:" + "|".join(sorted(
+    REGIONS | INLINE - {"a", "font"} | set("html head body p h1 h2 h3 h4 h5 h6 dl dt dd li table "
+                                           "blockquote pre figure address hr img".split())))
+    + r")(?=[\s/>])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+")
 
 
+def tokens(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Begin, end, whether it closes, name and attributes of each tag in order.
+
+    Comments and hidden elements count as one tag without a name.  A hidden
+    element that is never closed ends before the next content element; only
+    scripts and styles go on to the end of the page, since all of it is code.
+    """
+    closed: dict[str, dict[int, int]] = {}
+    never: set[str] = set()
+
+    def pairs(name: str) -> dict[int, int]:
+        """Where the elements of this name end, by the end of their opening tags."""
+        found, opened = {}, []
+        for tag in re.finditer(rf"<(/?){name}(?=[\s/>]){ATTRIBUTES}>", page, re.I):
+            if not tag[1] and not (name == "svg" and tag[0].endswith("/>")):
+                opened.append(tag.end())
+            elif tag[1] and opened:
+                found[opened.pop()] = tag.end()
+        return found
+
+    def hidden_end(name: str, at: int) -> int:
+        if name in NESTED:
+            if name not in closed:
+                closed[name] = pairs(name)
+            if at in closed[name]:
+                return closed[name][at]
+        elif name not in never:
+            if end := re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at):
+                return end.end()
+            never.add(name)
+        following = None if name in ("script", "style") else CONTENT.search(page, at)
+        return following.start() if following else len(page)
+
+    at = 0
+    while match := TOKEN.search(page, at):
+        at, name = match.end(), (match[2] or "").lower()
+        if not match[1] and (name in RAW or name in NESTED):
+            if name != "svg" or not match[3].endswith("/"):
+                at = hidden_end(name, at)
+            name = ""
+        yield match.start(), at, bool(match[1]), name, match[3] or ""
+
+
 def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
     """(text, features of the ancestors, share of linked text) of each leaf block in order."""
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -50,29 +100,26 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
             path = [f for _, own in stack for f in own] + [f"in {f}" for f in nearest]
             yield text, tuple(path), linked / max(len(text), 1)
 
-    for match in [*TOKEN.finditer(page), None]:
-        piece = page[at:match.start() if match else len(page)]
+    for begin, end, closes, name, attributes in [*tokens(page), (len(page), len(page), False, "", "")]:
+        piece = page[at:begin]
         parts.append(piece)
         linked += len(piece) * in_link
-        if match is None:
-            break
-        at = match.end()
-        name = (match[3] or "").lower()
+        at = end
         if not name or name in INLINE:
-            in_link = not match[2] if name == "a" else in_link
+            in_link = not closes if name == "a" else in_link
             parts.append(" " * (name == "br"))
             continue
         yield from block()
         parts, linked = [], 0
-        if match[2]:
+        if closes:
             place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
             stack = stack if place is None else stack[:place]
             continue
-        if name in VOID:
+        if name in VOID or name == "head":  # a head ends by itself where content begins
             continue
         if stack and stack[-1][0] in CLOSED_BY_NEXT.get(name, "").split():
             stack.pop()
-        words = [w.lower() for names in NAMES.findall(match[4]) for w in WORD.findall("".join(names))]
+        words = [w.lower() for names in NAMES.findall(attributes) for w in WORD.findall("".join(names))]
         stack.append((name, (f"<{name}>", *(f".{w}" for w in words))))
     yield from block()
 
