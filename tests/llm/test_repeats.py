@@ -57,6 +57,19 @@ def test_same_as_brute_force(spark, module, windows):
     assert {r[0]: tuple(r[1:]) for r in got} == want
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_row_keeps_the_first_place(spark, parts):
+    passage = "one two three four five six seven"
+    rows = [(1, passage), (1, passage), (2, f"before {passage} after"), (3, f"{passage} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    for run, windows in ((bwt.remove_repeated_strings, Windows(False, 12, 4, True)),
+                         (suffix_trees.remove_repeated_words, Windows(True, 4, 2, False))):
+        got = run(docs, windows, summary=lambda k: F.decode(k, "ISO-8859-1")).collect()
+        assert len(got) == len(rows)
+        assert {r[0]: tuple(r[1:]) for r in got} == \
+            brute(rows, windows.length, windows.by_word, windows.within_text)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bwt.remove_repeated_strings(docs).count() == 0

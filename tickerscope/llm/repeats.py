@@ -312,9 +312,11 @@ def remove_repeats(docs: DataFrame, windows: Windows, index: WindowIndex,
               "text_key")
 
     texts = seen.select("place", "text_key", "text")
-    stretches = texts.join(repeated, ["place", "text_key"]).mapInArrow(
-        _stretch_rows(windows),
-        "anchor long, place long, text_key long, at long, more long, stretch binary")
+    # a repeated row is the same place, so it must not count as a later one
+    stretches = texts.join(repeated, ["place", "text_key"]) \
+        .dropDuplicates(["place", "text_key"]).mapInArrow(
+            _stretch_rows(windows),
+            "anchor long, place long, text_key long, at long, more long, stretch binary")
     runs = stretches.repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(_repeat_rows(windows, index), "place long, text_key long, lo long, hi long") \
         .groupBy("place", "text_key").agg(F.collect_list(F.struct("lo", "hi")).alias("runs"))
