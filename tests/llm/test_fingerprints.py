@@ -27,6 +27,19 @@ def test_likeness(spark):
     assert like(901) > 0.5 > 0.2 > max(like(i) for i in range(1, 6))
 
 
+def test_texts_without_lexicon_terms_differ(spark):
+    rows = [*enumerate(made_up()), (900, "rare"), (901, "seldom seldom"), (902, "Seldom!"), (903, ""),
+            (904, "one other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # every word of these texts is in one document or two, which is rarer than the band
+    marked = fp.fingerprint(docs, (0.5, 4.0)).where("doc_id >= 900").select("doc_id", "fingerprint")
+    prints = {r[0]: r[1] for r in marked.collect()}
+    assert prints[901] == prints[902]
+    assert len({tuple(prints[i]) for i in (900, 901, 903, 904)}) == 4
+    pair = spark.createDataFrame([(prints[900], prints[901])], "a array<long>, b array<long>")
+    assert pair.select(fp.likeness(F.col("a"), F.col("b"))).first()[0] == 0
+
+
 def test_next_document(spark, monkeypatch):
     rows = [(i * i, f"text {i}") for i in range(50)] + [(None, "none"), (9, "text 3"), (9, "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

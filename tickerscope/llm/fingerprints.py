@@ -4,6 +4,7 @@ A term counts if its inverse document frequency lies in a band: not so common
 that every text has it, not so rare that one typing error makes one.  The
 sorted distinct terms are hashed as a whole and for several random subsets of
 the lexicon, so that a small change alters some of the hashes and not others.
+A text without any such term is known by all its terms instead.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ def lexicon(term_lists: DataFrame, band: tuple[float, float] = BAND) -> Column:
 
 def hashes(term_list: Column, bits: Column) -> Column:
     """The hash of a text's lexicon terms, then one for each random subset; NULL where a
-    subset has none of the terms."""
+    subset has none of the terms.  Without lexicon terms, all terms of the text count, so
+    that such texts agree only if their terms do."""
     def listed(t: Column) -> Column:
         bit = F.pmod(t, F.lit(BITS))
         word = F.get(bits, F.shiftright(bit, 6).cast("int"))
@@ -62,7 +64,8 @@ def hashes(term_list: Column, bits: Column) -> Column:
         some = F.filter(kept, lambda t: t.bitwiseAND(mask) == 0)
         return F.when(F.size(some) > 0, F.xxhash64(some))
     # the lexicon terms are bound once, as the only item of an array
-    return F.flatten(F.transform(F.array(own), lambda kept: F.transform(
+    chosen = F.transform(F.array(own), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(term_list))
+    return F.flatten(F.transform(chosen, lambda kept: F.transform(
         F.array(*subsets), lambda mask: one(mask, kept))))
 
 
@@ -82,7 +85,7 @@ def written(fingerprint: Column) -> Column:
 def fingerprint(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """Add ``fingerprint`` (array of long) to rows with a ``text``; equal texts have equal ones.
 
-    A NULL text counts as empty; a text without lexicon terms has NULL hashes only.
+    A NULL text counts as empty; a text without any terms has NULL hashes only.
     """
     bits = lexicon(docs.select(terms(F.col("text")).alias("terms")), band)
     return docs.withColumn("fingerprint", hashes(terms(F.col("text")), bits))
