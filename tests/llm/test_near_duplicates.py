@@ -2,7 +2,7 @@
 
 import random
 
-from tickerscope.llm.near_duplicates import near_duplicate_groups
+from tickerscope.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
 def shingles(text):
@@ -49,3 +49,18 @@ def test_null_ids_and_no_rows(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [(None, 2, 4, False), (4, 2, 4, True), (None, 3, None, True)], key=str)
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, one), (1, one), (2, two), (2, three), (3, three + " end"), (None, one + " end"),
+            (None, two + " end"), (None, "q r s t u"), (None, "v w x y z"), (5, ""), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, near_duplicate_groups(docs).collect()), key=str)
+    assert got == sorted([
+        (1, 37, 1, True), (1, 37, 1, False), (2, 37, 2, True), (2, 37, 2, True), (3, 38, 2, False),
+        (None, 38, 1, False), (None, 38, 2, False), (None, 2, None, True), (None, 2, None, True),
+        (5, 0, 5, True), (5, 0, 5, False), (6, 0, 6, True)], key=str)
+    left = [(r["doc_id"], r["text"] or "") for r in without_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted(
+        [(1, one), (2, two), (2, three), (None, "q r s t u"), (None, "v w x y z"), (5, ""), (6, "")], key=str)

@@ -80,7 +80,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(rule: Likeness):
-    """(place, text) -> size and hash of the text's set, its bands and its odd sketch."""
+    """(place, text_key, text) -> size and hash of the text's set, its bands and its odd sketch."""
     samples = rule.bands * rule.rows
     factor = units.mix(np.arange(1, samples + 1, dtype=np.uint64)) | np.uint64(1)
     salt = units.mix(factor)
@@ -114,10 +114,10 @@ def _signatures(rule: Likeness):
                     np.searchsorted(some, np.arange(len(size) + 1)).astype(np.int32)
                     * table.shape[1], pa.array(table.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("place"), pa.array(size), pa.array(sums[:, 0].view(np.int64)),
+                    [part.column("place"), part.column("text_key"), pa.array(size), pa.array(sums[:, 0].view(np.int64)),
                      pa.array(sums[:, 1].view(np.int64)),
                      lists(key.reshape(len(some), rule.bands).view(np.int64)), lists(sketch)],
-                    ["place", "size", "set_a", "set_b", "bands", "sketch"])
+                    ["place", "text_key", "size", "set_a", "set_b", "bands", "sketch"])
     return run
 
 
@@ -146,84 +146,114 @@ def _differing_bits(a: str, b: str) -> Column:
                                        for i in range(SKETCH_WORDS)))
 
 
-def near_duplicate_groups(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows as ``row``, and what tells them apart: ``place``, the doc_id or else the last
+    one, and ``text_key``."""
+    return docs.select(
+        F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("place"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
 
-    Texts are linked when they share ``percent`` of the union of their shingles;
-    a component is named by its smallest doc_id, and that row is kept.  A NULL
-    or empty text is linked with nothing.  A NULL doc_id is never the smallest
-    if the component has another.  Texts are told apart by their doc_id.
+
+def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
+    """(place, text_key, size, component, kept) for each row of ``docs``.
+
+    Each row has a number of its own, and the first row of each set is the node
+    that stands for it, so rows with equal or missing ids stay apart.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("place"),
-                       F.coalesce("text", F.lit("")).alias("text"))
+    rows = _keyed(docs).select("place", "text_key", F.coalesce("row.text", F.lit("")).alias("text"))
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         path = scratch_path(spark, name)
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    signed = stored(rows.select("place", "text").mapInArrow(
-        _signatures(rule), "place long, size long, set_a long, set_b long, "
-                           "bands array<long>, sketch array<long>"), "signatures")
-    equal = signed.where("size > 0").groupBy("set_a", "set_b").agg(F.min("place").alias("first"))
-    nodes = signed.join(equal, ["set_a", "set_b"]).where(F.col("place") == F.col("first")) \
-        .dropDuplicates(["place", "set_a", "set_b"])
-    banded = nodes.select("place", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("place").alias("least"), F.max("place").alias("most")) \
+    # a text without words equals only repeated rows of its own
+    empty = F.col("size") == 0
+    signed = stored(rows.mapInArrow(
+        _signatures(rule), "place long, text_key long, size long, set_a long, set_b long, "
+                           "bands array<long>, sketch array<long>")
+        .withColumns({"set_a": F.when(empty, F.col("text_key")).otherwise(F.col("set_a")),
+                      "set_b": F.when(empty, F.col("place")).otherwise(F.col("set_b")),
+                      "node": F.monotonically_increasing_id()}), "signatures")
+    firsts = signed.groupBy("set_a", "set_b").agg(F.min(F.struct("place", "node")).alias("first")) \
+        .select("set_a", "set_b", "first.*")
+    nodes = signed.join(firsts.select("node"), "node")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
         .where("least < most").select("band")
     banded = stored(banded.join(shared, "band"), "bands")
-    members = banded.select("place").distinct()
-    sketches = stored(nodes.select("place", "size", "sketch").join(members, "place"), "sketches")
-    texts = stored(rows.select("place", "text").join(members, "place").dropDuplicates(["place"]),
-                   "texts")
+    members = banded.select("node").distinct()
+    sketches = stored(nodes.select("node", "place", "text_key", "size", "sketch").join(members, "node"),
+                      "sketches")
+    texts = stored(rows.join(sketches.select("node", "place", "text_key"), ["place", "text_key"])
+                   .dropDuplicates(["place", "text_key"]).select("node", "text"), "texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are near duplicates."""
-        a, b = (sketches.select(F.col("place").alias(x), F.col("size").alias(f"size_{x}"),
+        a, b = (sketches.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"),
                                 F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
         least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
         likely = pairs.distinct().join(a, "a").join(b, "b") \
             .where((_differing_bits("sketch_a", "sketch_b") <= rule.most_bits)
                    & (100 * least >= rule.percent * most)).select("a", "b")
-        one = texts.withColumnRenamed("place", "a")
-        two = texts.select(F.col("place").alias("b"), F.col("text").alias("other"))
+        one = texts.withColumnRenamed("node", "a")
+        two = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
         return likely.join(one, "a").join(two, "b").select("a", "b", "text", "other") \
             .mapInArrow(_confirmed(rule), "a long, b long")
 
-    found = members.select(F.col("place").alias("a"), F.col("place").alias("b"))
-    groups = members.withColumn("component", F.col("place"))
+    found = members.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    groups = members.withColumn("component", F.col("node"))
     for turn in range(rule.pivots + 1):
-        open_rows = banded.join(groups, "place")
+        open_rows = banded.join(groups, "node")
         mixed = open_rows.groupBy("band").agg(
             F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min_by(F.struct("place", "component"), F.xxhash64("place", F.lit(turn))).alias("pivot")) \
+            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot")) \
             .where("least < most").select("band", "pivot")
         if turn < rule.pivots:
             pairs = open_rows.join(mixed, "band").where("component != pivot.component") \
-                .select(F.col("place").alias("a"), F.col("pivot.place").alias("b"))
+                .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
         else:  # what no pivot has linked is compared with all of its band
-            left = stored(open_rows.join(mixed, "band").select("band", "place", "component"), "rest")
-            other = left.select("band", F.col("place").alias("b"), F.col("component").alias("with"))
-            pairs = left.withColumnRenamed("place", "a").join(other, "band") \
+            left = stored(open_rows.join(mixed, "band").select("band", "node", "component"), "rest")
+            other = left.select("band", F.col("node").alias("b"), F.col("component").alias("with"))
+            pairs = left.withColumnRenamed("node", "a").join(other, "band") \
                 .where("component < with").select("a", "b")
         new = stored(links(pairs), "links")
         if new.isEmpty():
             continue
         found = found.union(new)
-        groups = stored(connected_components(found)
-                        .select(F.col("node").alias("place"), "component"), "groups")
-
-    by_set = nodes.select("set_a", "set_b", "place").join(groups, "place", "left") \
-        .select("set_a", "set_b", F.coalesce("component", "place").alias("component"))
-    of_row = signed.select("place", "size", "set_a", "set_b") \
-        .join(by_set, ["set_a", "set_b"], "left")
-    component = F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("place"))
-    return of_row.select(
-        F.when(F.col("place") != LAST_ID, F.col("place")).alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.when(component != LAST_ID, component).alias("component_id"),
-        (F.col("place") == component).alias("kept"))
+        groups = stored(connected_components(found), "groups")
+
+    # a component goes by the node with the smallest doc_id
+    of_set = firsts.join(groups, "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    tops = of_set.groupBy("component").agg(F.min(F.struct("place", "node")).alias("top"))
+    by_set = of_set.join(tops, "component").select("set_a", "set_b", "top")
+    return signed.select("node", "place", "text_key", "size", "set_a", "set_b") \
+        .join(by_set, ["set_a", "set_b"]).select(
+            "place", "text_key", "size", F.col("top.place").alias("component"),
+            (F.col("node") == F.col("top.node")).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
+
+    Texts are linked when they share ``percent`` of the union of their shingles;
+    a component is named by its smallest doc_id, and one row with that id is
+    kept.  A NULL or empty text is linked with repeated rows of its own only.  A
+    NULL doc_id is never the smallest if the component has another.
+    """
+    known = lambda name: F.when(F.col(name) != LAST_ID, F.col(name))
+    return _grouped(docs, rule).select(
+        known("place").alias("doc_id"), F.col("size").alias("n_shingles"),
+        known("component").alias("component_id"), "kept")
+
+
+def without_near_duplicates(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and others) that are kept: one of each group."""
+    kept = _grouped(docs, rule).where("kept").select("place", "text_key")
+    return _keyed(docs).join(kept, ["place", "text_key"], "left_semi") \
+        .dropDuplicates(["place", "text_key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
