@@ -2,7 +2,9 @@
 
 import random
 
-from tickerscope.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+import pytest
+
+from tickerscope.llm.near_duplicates import Likeness, _rest, near_duplicate_groups, without_near_duplicates
 
 
 def shingles(text):
@@ -26,8 +28,20 @@ def made_up():
     return list(enumerate(texts, 10))
 
 
-def test_same_as_all_pairs(spark):
-    rows = made_up()
+def families():
+    """Copies that are edited one after another, and texts from one template with words of their own."""
+    pick = random.Random(6)
+    texts, last = [], [f"w{i}" for i in range(120)]
+    for i in range(60):
+        last = [w if pick.random() > 0.012 else f"new{i}{pick.random()}" for w in last]
+        texts.append(" ".join(last))
+    for i in range(60):
+        texts.append(" ".join([f"t{k}" for k in range(100)] + [f"own{i}-{k}" for k in range(pick.choice([9, 14]))]))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("rows", [made_up(), families()])
+def test_same_as_all_pairs(spark, rows):
     sets = {i: shingles(t) for i, t in rows}
     least = {i: i for i in sets}
     links = [(a, b) for a in sets for b in sets
@@ -64,3 +78,15 @@ def test_repeated_and_missing_ids(spark):
     left = [(r["doc_id"], r["text"] or "") for r in without_near_duplicates(docs).collect()]
     assert sorted(left, key=str) == sorted(
         [(1, one), (2, two), (2, three), (None, "q r s t u"), (None, "v w x y z"), (5, ""), (6, "")], key=str)
+
+
+def test_template_texts_are_not_paired_with_each_other(spark, tmp_path):
+    def stored(frame, name):
+        frame.write.parquet(str(tmp_path / f"{name}{len(list(tmp_path.iterdir()))}"))
+        return frame
+    for n in (100, 400):
+        texts = spark.createDataFrame(
+            [(i, " ".join([f"t{k}" for k in range(100)] + [f"own{i}-{k}" for k in range(20)])) for i in range(n)],
+            "node long, text string")
+        band = texts.selectExpr("node", "1L AS band", "node AS component")
+        assert _rest(band, texts, Likeness(), stored).count() <= n

@@ -7,8 +7,10 @@ differ, which estimates a high similarity closely and costs a few bytes.  Pairs
 that pass this are confirmed on the full sets.
 
 A group of copies never turns into all its pairs.  Equal sets are one node.
-Within a band, each text is compared with a few pivots; only where texts of one
-band are then still in different components are their pairs compared as well.
+Within a band, each text is compared with a few pivots, which link most of what
+belongs together.  Texts of a large band that are then still in different
+components are paired only if they share one of their rarest shingles, early
+enough for the rest of both sets to reach the threshold; all near duplicates do.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerscope.llm import units
@@ -28,6 +30,10 @@ from tickerscope.session import scratch_path
 
 LAST_ID = 2**63 - 1
 SKETCH_WORDS = 8  # 512 bits
+#: In bands of so few texts all pairs are compared, which is at most half as many for each text.
+FEW = 16
+#: The partners of one text are compared in so many shares, so that a pivot of many texts is no burden.
+SHARES = 64
 
 
 @dataclass(frozen=True)
@@ -121,23 +127,45 @@ def _signatures(rule: Likeness):
     return run
 
 
+def _shingles(rule: Likeness):
+    """(node, text) -> (node, size, shingle), one row per distinct shingle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in units.slices(batch, "text", 1 << 20):
+                hashes, first = shingle_sets(part.column("text"), rule.shingle)
+                size = np.diff(first)
+                row = np.repeat(np.arange(part.num_rows), size)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node").take(pa.array(row)), pa.array(size[row]),
+                     pa.array(hashes.view(np.int64))], ["node", "size", "shingle"])
+    return run
+
+
 def _confirmed(rule: Likeness):
-    """Keep the pairs of texts whose full shingle sets are alike enough."""
+    """(b, a, text), where a row without an ``a`` brings the text of ``b`` and those of its partners
+    follow -> the pairs whose full shingle sets are alike enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = np.empty(0, dtype=np.uint64)
         for batch in batches:
             for part in units.slices(batch, "text", 1 << 20):
-                one, of_one = shingle_sets(part.column("text"), rule.shingle)
-                two, of_two = shingle_sets(part.column("other"), rule.shingle)
-                row = np.concatenate([np.repeat(np.arange(part.num_rows), np.diff(f))
-                                      for f in (of_one, of_two)])
-                both = np.concatenate([one, two])
-                order = np.lexsort((both, row))
-                both, row = both[order], row[order]
-                twice = (both[1:] == both[:-1]) & (row[1:] == row[:-1])
-                shared = np.bincount(row[1:][twice], minlength=part.num_rows)
-                union = np.diff(of_one) + np.diff(of_two) - shared
-                keep = pa.array((100 * shared >= rule.percent * union) & (union > 0))
-                yield part.select(["a", "b"]).filter(keep)
+                hashes, first = shingle_sets(part.column("text"), rule.shingle)
+                is_head = part.column("a").is_null().to_numpy(False)
+                keep = np.zeros(part.num_rows, dtype=bool)
+                bounds = [0, *np.flatnonzero(is_head), part.num_rows]
+                for lo, hi in zip(bounds, bounds[1:]):
+                    if lo < hi and is_head[lo]:
+                        head = hashes[first[lo]:first[lo + 1]]
+                        lo += 1
+                    if lo >= hi or not len(head):
+                        continue
+                    own = hashes[first[lo]:first[hi]]
+                    at = np.minimum(np.searchsorted(head, own), len(head) - 1)
+                    sums = np.concatenate([[0], np.cumsum(head[at] == own)])
+                    ends = first[lo:hi + 1] - first[lo]
+                    shared = sums[ends[1:]] - sums[ends[:-1]]
+                    union = np.diff(ends) + len(head) - shared
+                    keep[lo:hi] = 100 * shared >= rule.percent * union
+                yield part.select(["a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -154,6 +182,50 @@ def _keyed(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
 
 
+def _rest(banded: DataFrame, texts: DataFrame, rule: Likeness, stored) -> DataFrame:
+    """(a, b) of different components of a band (band, node, component) that may be near duplicates.
+
+    In a band of a few texts that is any two of them.  In a larger one, shingles
+    are put in the order of how many texts have them.  If the first common
+    shingle of two sets stands at p and q, they share at most what is left after
+    these places, which rules out most pairs before they are formed: a shingle is
+    looked up only among texts of a size that it can still make near duplicates.
+    """
+    least = rule.percent / 100
+    mixed = banded.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                       F.count("*").alias("n")).where("least < most").select("band", "n")
+    left = stored(banded.join(mixed, "band"), "rest")
+
+    def both(rows: DataFrame, *keys: str) -> DataFrame:
+        other = rows.select(*keys, F.col("node").alias("b"), F.col("component").alias("with"))
+        return rows.withColumnRenamed("node", "a").join(other, list(keys)).where("component < with")
+
+    small = both(left.where(F.col("n") <= FEW), "band").select("a", "b")
+
+    nodes = left.where(F.col("n") > FEW).select("node", "component").distinct()
+    shingles = stored(texts.join(nodes, "node").select("node", "text")
+                      .mapInArrow(_shingles(rule), "node long, size long, shingle long"), "shingles")
+    rarity = shingles.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle")) - 1
+    early = shingles.join(rarity, "shingle").withColumn("place", place).where(
+        (F.col("texts") > 1) & (100 * (F.col("size") - F.col("place")) >= rule.percent * F.col("size"))
+    ).join(nodes, "node").withColumn("room", F.col("size") - F.col("place"))
+    # sizes of a class differ by a tenth at most; the largest partner follows from the room left
+    size_class = lambda size: F.floor(F.log(size) / np.log(1.1))
+    largest = F.col("room") * (1 + least) / least - F.col("size")
+    looked = early.select(
+        F.col("node").alias("a"), "component", "shingle", F.col("size").alias("size_a"), F.col("room").alias("room_a"),
+        F.explode(F.sequence(size_class(least * F.col("size") - 0.5),
+                             size_class(F.greatest(largest, least * F.col("size")) + 0.5))).alias("sizes"))
+    home = early.select(F.col("node").alias("b"), F.col("component").alias("with"), "shingle",
+                        F.col("size").alias("size_b"), F.col("room").alias("room_b"),
+                        size_class(F.col("size")).alias("sizes"))
+    enough = (100 + rule.percent) * F.least("room_a", "room_b") >= rule.percent * (F.col("size_a") + F.col("size_b"))
+    large = looked.join(home, ["shingle", "sizes"]).where((F.col("component") != F.col("with")) & enough) \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return small.union(large)
+
+
 def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
     """(place, text_key, size, component, kept) for each row of ``docs``.
 
@@ -196,33 +268,38 @@ def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
         least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
         likely = pairs.distinct().join(a, "a").join(b, "b") \
             .where((_differing_bits("sketch_a", "sketch_b") <= rule.most_bits)
-                   & (100 * least >= rule.percent * most)).select("a", "b")
-        one = texts.withColumnRenamed("node", "a")
-        two = texts.select(F.col("node").alias("b"), F.col("text").alias("other"))
-        return likely.join(one, "a").join(two, "b").select("a", "b", "text", "other") \
-            .mapInArrow(_confirmed(rule), "a long, b long")
+                   & (100 * least >= rule.percent * most)) \
+            .select("a", "b", F.pmod(F.xxhash64("a"), F.lit(SHARES)).alias("share"))
+        likely = stored(likely, "pairs")
+        # the text of b is sent once for all its partners in a share, not with each of them
+        partners = likely.join(texts.withColumnRenamed("node", "a"), "a").select("b", "share", "a", "text")
+        heads = likely.select("b", "share").distinct().join(texts.withColumnRenamed("node", "b"), "b") \
+            .select("b", "share", F.lit(None).cast("long").alias("a"), "text")
+        return stored(heads.union(partners).repartition("b", "share")
+                      .sortWithinPartitions("b", "share", F.col("a").asc_nulls_first())
+                      .select("b", "a", "text").mapInArrow(_confirmed(rule), "a long, b long"), "links")
+
+    def joined(groups: DataFrame, new: DataFrame) -> DataFrame:
+        """The groups after the new links, which are few beside the nodes."""
+        if new.isEmpty():
+            return groups
+        ends = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+        roots = connected_components(new.join(ends[0], "a").join(ends[1], "b").select("of_a", "of_b")) \
+            .select(F.col("node").alias("component"), F.col("component").alias("root"))
+        return stored(groups.join(roots, "component", "left")
+                      .select("node", F.coalesce("root", "component").alias("component")), "groups")
 
-    found = members.select(F.col("node").alias("a"), F.col("node").alias("b"))
     groups = members.withColumn("component", F.col("node"))
-    for turn in range(rule.pivots + 1):
-        open_rows = banded.join(groups, "node")
-        mixed = open_rows.groupBy("band").agg(
+    for turn in range(rule.pivots):
+        rows_of = banded.join(groups, "node")
+        mixed = rows_of.groupBy("band").agg(
             F.min("component").alias("least"), F.max("component").alias("most"),
             F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot")) \
             .where("least < most").select("band", "pivot")
-        if turn < rule.pivots:
-            pairs = open_rows.join(mixed, "band").where("component != pivot.component") \
-                .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
-        else:  # what no pivot has linked is compared with all of its band
-            left = stored(open_rows.join(mixed, "band").select("band", "node", "component"), "rest")
-            other = left.select("band", F.col("node").alias("b"), F.col("component").alias("with"))
-            pairs = left.withColumnRenamed("node", "a").join(other, "band") \
-                .where("component < with").select("a", "b")
-        new = stored(links(pairs), "links")
-        if new.isEmpty():
-            continue
-        found = found.union(new)
-        groups = stored(connected_components(found), "groups")
+        groups = joined(groups, links(
+            rows_of.join(mixed, "band").where("component != pivot.component")
+            .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))))
+    groups = joined(groups, links(_rest(banded.join(groups, "node"), texts, rule, stored)))
 
     # a component goes by the node with the smallest doc_id
     of_set = firsts.join(groups, "node", "left") \
