@@ -50,7 +50,7 @@ class Likeness:
     bands: int = 32
     rows: int = 4
     slack: float = 0.2
-    pivots: int = 3
+    pivots: int = 4
 
     @property
     def most_bits(self) -> int:
@@ -289,16 +289,11 @@ def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
         return stored(groups.join(roots, "component", "left")
                       .select("node", F.coalesce("root", "component").alias("component")), "groups")
 
-    groups = members.withColumn("component", F.col("node"))
-    for turn in range(rule.pivots):
-        rows_of = banded.join(groups, "node")
-        mixed = rows_of.groupBy("band").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"),
-            F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("pivot")) \
-            .where("least < most").select("band", "pivot")
-        groups = joined(groups, links(
-            rows_of.join(mixed, "band").where("component != pivot.component")
-            .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))))
+    pivots = banded.groupBy("band").agg(F.array_distinct(F.array(*[
+        F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(rule.pivots)])).alias("pivots"))
+    groups = joined(members.withColumn("component", F.col("node")), links(
+        banded.join(pivots, "band").select(F.col("node").alias("a"), F.explode("pivots").alias("b"))
+        .where("a != b")))
     groups = joined(groups, links(_rest(banded.join(groups, "node"), texts, rule, stored)))
 
     # a component goes by the node with the smallest doc_id
