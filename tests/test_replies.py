@@ -145,10 +145,11 @@ def test_reports_agree_with_flattened_rows(spark, sf_mid):
 def test_only_strict_json_is_usable(spark):
     payloads = ['{"bestMatches": []} trailing', "{'bestMatches': []}", '{"bestMatches": [NaN]}',
                 '{"bestMatches": []}]', '{"bestMatches": []}, {}', "", " ", "[]", '{"bestMatches": [',
+                '{"bestMatches": []},{}]', '{"bestMatches": []},"end":"!"}',
                 ' {"bestMatches": []} \n', '{"bestMatches": [{"9. matchScore": "1"}]}']
     resp = responses(spark, [(i, "symbol_search", str(i), RUN, T0, T0, p) for i, p in enumerate(payloads)])
     got = {r.response_id: r.status for r in rp.reply_status(resp).collect()}
-    assert [got[i] for i in range(len(payloads))] == ["malformed"] * 9 + ["empty", "ok"]
+    assert [got[i] for i in range(len(payloads))] == ["malformed"] * 11 + ["empty", "ok"]
 
 
 def test_text_of_an_object_is_no_article(spark):

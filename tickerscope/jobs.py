@@ -92,6 +92,20 @@ def blacklisted_source_hits(spark: SparkSession, base: str) -> DataFrame:
     return news.blacklisted_source_hits(t.blacklist, t.articles, t.watchlist)
 
 
+def copied_event_news(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return news.copied_event_news(t.watchlist, t.blacklist, t.articles)
+
+
+def news_refresh_diff(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return news.news_refresh_diff(t.watchlist, t.blacklist, t.articles)
+
+
+def article_originals(spark: SparkSession, base: str) -> DataFrame:
+    return news.article_originals(Tables(spark, base).articles)
+
+
 def refresh_news_from_articles(spark: SparkSession, base: str,
                                snapshot: str | None = None) -> DataFrame:
     """Build the news snapshot from the corpus and replace the stored CSV with it."""
@@ -410,3 +424,9 @@ def source_news_volume(spark: SparkSession, base: str) -> DataFrame:
     from tickerscope.plans.insights import source_news_volume as volume
     t = Tables(spark, base)
     return volume(t.watchlist, t.blacklist, t.articles)
+
+
+def news_day_returns(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.insights import news_day_returns as returns
+    t = Tables(spark, base)
+    return returns(t.symbols, t.bars, t.watchlist, t.blacklist, t.articles)

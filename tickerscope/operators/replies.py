@@ -92,12 +92,13 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(payload: Column) -> Column:
     """Whether the payload is one JSON object and nothing else.
 
-    It is read as the first of two items of a list, so that text after the
-    object breaks the list or changes its length.
+    It is read as the first of two items of a list and as the first of two fields
+    of an object.  Text after the payload's own object can't fit both.
     """
-    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<struct<_: string>>",
-                       STRICT)
-    return F.coalesce(F.size(pair) == 2, F.lit(False))
+    item = F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<struct<_: string>>", STRICT)
+    field = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit(',"end":"!"}')),
+                        "struct<p: struct<_: string>, end: string>", STRICT)
+    return F.coalesce((F.size(item) == 2) & (field["end"] == "!"), F.lit(False))
 
 
 def _root(payload: Column, schema: str) -> Column:
@@ -130,10 +131,11 @@ def article_search_shape(payload: Column) -> tuple[Column, Column]:
     """(status, array of article element texts; NULL for elements that aren't objects)."""
     texts = _root(payload, "struct<articles: struct<results: array<string>>>")[
         "articles"]["results"]
-    # a string that holds the text of an object looks like one in ``texts``
+    # a string that holds the text of an object looks like one in ``texts``; both arrays are
+    # zipped, since what a lambda refers to would be parsed again for each element
     values = F.try_variant_get(F.try_parse_json(payload), "$.articles.results", "array<variant>")
-    is_object = F.transform(values, lambda v: F.schema_of_variant(v).startswith("OBJECT"))
-    results = F.transform(texts, lambda x, i: F.when(F.coalesce(F.get(is_object, i), F.lit(True)), x))
+    is_object = lambda v: F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(True))
+    results = F.coalesce(F.zip_with(texts, values, lambda x, v: F.when(is_object(v), x)), texts)
     keys = F.json_object_keys(payload)
     articles_text = F.from_json(payload, "struct<articles: string>")["articles"]
     inner_keys = F.json_object_keys(articles_text)

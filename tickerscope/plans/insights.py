@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerscope.operators.asof import next_point
 from tickerscope.plans import news
-from tickerscope.plans.quotes import QUOTE_KEY, refresh_quotes_from_bars
+from tickerscope.plans.quotes import QUOTE_KEY, latest_bars, refresh_quotes_from_bars, valid_symbol_rows
 
 #: Rows in the moving average of the daily quotes.
 MOVING_DAYS = 20
@@ -60,3 +61,39 @@ def source_news_volume(watchlist: DataFrame, blacklist: DataFrame, articles: Dat
     out = per.join(hit, ["source_uri", "date"], "left")
     return out.select("source_uri", "date", "n_articles",
                       F.coalesce("n_mentioning", F.lit(0)).cast("bigint").alias("n_mentioning"))
+
+
+def priced_days(bars: DataFrame) -> DataFrame:
+    """(Stock_Symbol, Date, price, before): the positive price of every day of a ticker's whole
+    history, and that of the day before; days without a price are left out."""
+    days = latest_bars(bars, None, values=("adjusted_close",)).where("adjusted_close IS NOT NULL") \
+        .select("Stock_Symbol", "Date", F.abs("adjusted_close").alias("price"))
+    return days.withColumn("before", F.lag("price").over(Window.partitionBy("Stock_Symbol").orderBy("Date")))
+
+
+def news_day_returns(symbols: DataFrame, bars: DataFrame, watchlist: DataFrame, blacklist: DataFrame,
+                     articles: DataFrame) -> DataFrame:
+    """Per company ticker and trading day with news: how much news, its tone and the day's return.
+
+    News counts on the first trading day on or after its own date, so that of a
+    weekend on Monday.  A series' first day has no return, so news up to it is
+    left out, as is news after the last one.  Articles are counted per company and
+    calendar day before they meet the prices.
+    """
+    mentions = news.news_mentions(watchlist, blacklist, articles, None, ("date", "sentiment"))
+    scored = ~F.isnan("sentiment")
+    per_day = mentions.groupBy("Company_Name", F.col("date").alias("Date")).agg(
+        F.count("*").alias("n_articles"),
+        F.count_if(scored & (F.col("sentiment") > 0)).alias("n_positive"),
+        F.count_if(scored & (F.col("sentiment") < 0)).alias("n_negative"))
+    days = priced_days(bars)
+    series = valid_symbol_rows(symbols).select("Company_Name", "Stock_Symbol").distinct()
+    key = ["Company_Name", "Stock_Symbol"]
+    counted = next_point(per_day.join(series, "Company_Name"), days.join(series, "Stock_Symbol").select(*key, "Date"),
+                         key, "Date", "day")
+    counts = ("n_articles", "n_positive", "n_negative")
+    by_day = counted.where("day IS NOT NULL").groupBy(*key, F.col("day").alias("Date")) \
+        .agg(*[F.sum(c).alias(c) for c in counts])
+    change = F.when(F.col("before") != 0, F.col("price") / F.col("before") - 1)
+    return by_day.join(days.where("before IS NOT NULL"), ["Stock_Symbol", "Date"]) \
+        .select(*key, "Date", *counts, "price", change.alias("day_return"))

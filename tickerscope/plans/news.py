@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.functions.text import scrub_text, strip_unicode_space
@@ -62,11 +62,15 @@ def blacklist_uri_list(blacklist: DataFrame) -> DataFrame:
 def window_articles(articles: DataFrame, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS,
                     languages: Sequence[str] = LANGUAGES,
                     content_types: Sequence[str] = CONTENT_TYPES) -> DataFrame:
-    """Date window, language and content type; all three reach the Parquet scan."""
-    start, end = window_bounds(as_of, days)
-    return articles.where(F.col("date").between(F.lit(start), F.lit(end))
-                          & F.col("lang").isin(*languages)
-                          & F.col("data_type").isin(*content_types))
+    """Date window, language and content type; all three reach the Parquet scan.
+
+    Without an ``as_of`` articles of any date pass.
+    """
+    kept = F.col("lang").isin(*languages) & F.col("data_type").isin(*content_types)
+    if as_of is not None:
+        start, end = window_bounds(as_of, days)
+        kept = F.col("date").between(F.lit(start), F.lit(end)) & kept
+    return articles.where(kept)
 
 
 def without_sources(articles: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -108,7 +112,8 @@ def recent_eligible_articles(articles: DataFrame, blacklist: DataFrame,
 
 def news_mentions(watchlist: DataFrame, blacklist: DataFrame, articles: DataFrame,
                   as_of=DEFAULT_AS_OF, carry: Sequence[str] = (), **eligibility) -> DataFrame:
-    """Mentions of watched companies among eligible articles, uncapped."""
+    """Mentions of watched companies among eligible articles, uncapped; see :func:`eligible_articles`
+    for what ``as_of`` and ``eligibility`` allow."""
     carry = tuple(dict.fromkeys(("date_time", *carry)))
     needed = ["article_id", "title", "body", "date", "lang", "data_type", "source_uri",
               *[f for f in ("is_duplicate", "has_duplicate", "has_event") if eligibility.get(f)
@@ -191,15 +196,14 @@ def article_previews(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF,
 #: Article field groups a search can include, and the columns each brings.
 FIELD_GROUPS = {
     "title": ("title",),
-    "basic_info": ("lang", "url", "date", "date_time", "data_type", "source_uri"),
+    "basic_info": ("url", "lang", "date_time"),
     "body": ("body",),
     "social_score": ("shares",),
     "sentiment": ("sentiment",),
-    "location": ("source_country",),
     "image": ("image",),
     "duplicates": ("is_duplicate", "has_duplicate"),
     "event": ("has_event",),
-    "source_details": ("source_title", "source_rank", "source_rank_percentile"),
+    "source": ("source_title", "source_rank", "source_country"),
     "weight": ("wgt",),
 }
 
@@ -219,6 +223,78 @@ def select_article_fields(articles: DataFrame, include=tuple(FIELD_GROUPS),
     return out
 
 
+def search_news(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF, include=("title", "basic_info"),
+                is_duplicate: bool | None = None, has_duplicate: bool | None = None,
+                has_event: bool | None = None, body_len: int = -1) -> DataFrame:
+    """The search with all its switches: per company the newest articles, with chosen field groups.
+
+    Each flag keeps all articles (``None``) or only those where it is true or
+    false; flags decide which articles compete for a company's places, field
+    groups only which columns come back.
+    """
+    ranked = watchlist_news(watchlist, blacklist, articles, as_of, is_duplicate=is_duplicate,
+                            has_duplicate=has_duplicate, has_event=has_event) \
+        .select("Company_Name", "article_id", "news_rank")
+    fields = select_article_fields(window_articles(articles, as_of), include, body_len)
+    cols = [c for c in fields.columns if c != "article_id"]
+    return attach_articles(ranked, fields, cols, watchlist) \
+        .select("Company_Name", "article_id", "news_rank", *cols)
+
+
+def copied_event_news(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per company the newest articles on events that other outlets copied."""
+    groups = ("title", "basic_info", "social_score", "sentiment", "source")
+    return search_news(watchlist, blacklist, articles, as_of, groups, has_duplicate=True, has_event=True)
+
+
+def news_refresh_diff(watchlist, blacklist, articles, earlier=DEFAULT_AS_OF - dt.timedelta(days=1),
+                      later=DEFAULT_AS_OF) -> DataFrame:
+    """The articles that the later of two searches added for each company, and those it dropped.
+
+    Articles are scanned and matched once, over both searches' windows; each match
+    then competes in every search whose window holds its date.
+    """
+    runs = [(name, *window_bounds(day)) for name, day in (("earlier", earlier), ("later", later))]
+    first, last = min(start for _, start, _ in runs), max(end for _, _, end in runs)
+    mentions = news_mentions(watchlist, blacklist, articles, last, ("date",), days=(last - first).days)
+    within = F.array_compact(F.array(*[F.when(F.col("date").between(F.lit(start), F.lit(end)), name)
+                                       for name, start, end in runs]))
+    order = [F.col("date_time").desc_nulls_last(), F.col("article_id").asc()]
+    ranked = top_n_per_group(mentions.withColumn("run", F.explode(within)), ["run", "Company_Name"], order,
+                             PAGE_SIZE, "news_rank")
+    changed = ranked.groupBy("Company_Name", "article_id").agg(
+        F.count("*").alias("runs"), F.min("run").alias("run")).where("runs = 1") \
+        .select("Company_Name", "article_id", F.when(F.col("run") == "later", "added")
+                .otherwise("dropped").alias("change"))
+    fields = window_articles(articles, last, (last - first).days)
+    return attach_articles(changed, fields, ("title", "date"), watchlist, 2 * PAGE_SIZE) \
+        .select("Company_Name", "article_id", "change", "title", "date")
+
+
+def _content_key() -> Column:
+    """A digest that only articles with the same title and body share; NULL is not the empty text."""
+    part = lambda c: F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), c), F.lit("-"))
+    return F.sha2(F.concat(part("title"), part("body")), 256)
+
+
+def article_originals(articles: DataFrame) -> DataFrame:
+    """The original of each article that is marked as a copy, or NULL.
+
+    The original has exactly the same title and body and is no copy itself; of
+    several the one collected first counts, then the one with the lowest id.  Texts
+    are digested where they are scanned, so only digests are shuffled, and each
+    task sends one original per digest.
+    """
+    keyed = articles.select("article_id", "source_uri", "collected_at", "is_duplicate",
+                            _content_key().alias("content"))
+    copies = keyed.where("is_duplicate").select("article_id", "source_uri", "content").distinct()
+    originals = keyed.where("NOT is_duplicate").groupBy("content").agg(
+        F.min(F.struct("collected_at", "article_id", "source_uri")).alias("first"))
+    return copies.join(originals, "content", "left").select(
+        "article_id", F.col("first.article_id").alias("original_id"), "source_uri",
+        F.col("first.source_uri").alias("original_source_uri"))
+
+
 def news_snapshot_rows(watchlist, blacklist, articles, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The 14 news columns for the ranked pairs, before scrubbing."""
     cols = ("title", "lang", "url", "date", "date_time", "image", "sentiment", "shares", "wgt",
