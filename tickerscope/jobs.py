@@ -261,17 +261,25 @@ def bar_corrections(spark: SparkSession, base: str) -> DataFrame:
     return quotes.bar_corrections(Tables(spark, base).bars)
 
 
-def merge_quote_history(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert each refresh run's quotes into a stored history; return the final history."""
-    t = Tables(spark, base)
-    table_dir = scratch_path(spark, "quote-history")
+def _load_quote_runs(spark: SparkSession, t: Tables, table_dir: str) -> DataFrame:
+    """Merge every refresh run into the stored history, replies parsed once; return the history."""
     by_run = _materialized(quotes.refresh_quotes_by_run(t.symbols, t.responses, quotes.QUOTE_RUNS))
     for run in quotes.QUOTE_RUNS:
-        batch = by_run.where(F.col("run_date") == F.lit(run).cast("date")).drop("run_date") \
-            .dropDuplicates(list(quotes.QUOTE_KEY)) \
-            .withColumn("last_run", F.lit(run).cast("date"))
-        merge.upsert(spark, table_dir, batch, quotes.QUOTE_KEY, "last_run")
-    return merge.read_latest(spark, table_dir)
+        quotes.load_quote_run(spark, table_dir, by_run.where(F.col("run_date") == F.lit(run).cast("date")), run)
+    return quotes.read_quote_history(spark, table_dir)
+
+
+def merge_quote_history(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert each refresh run's quotes into a stored history; return the final history."""
+    return _load_quote_runs(spark, Tables(spark, base), table_dir or scratch_path(spark, "quote-history"))
+
+
+def backfill_quote_history(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Start the stored history with the provider's whole one, then apply the refresh runs."""
+    t = Tables(spark, base)
+    table_dir = table_dir or scratch_path(spark, "quote-history")
+    quotes.load_quote_run(spark, table_dir, quotes.refresh_quotes_from_bars(t.symbols, t.bars, None))
+    return _load_quote_runs(spark, t, table_dir)
 
 
 def quotes_csv_lines(spark: SparkSession, base: str) -> DataFrame:

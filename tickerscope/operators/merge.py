@@ -26,6 +26,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = _hadoop_fs(spark, path)
+    return fs.exists(root)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> dict[int, bool]:
     """Number of each version folder, and whether its write was completed."""
     fs, root, jvm = _hadoop_fs(spark, table_dir)
@@ -80,4 +85,4 @@ def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key_cols: Se
     return path
 
 
-__all__ = ["upsert", "read_latest", "latest_path", "next_path"]
+__all__ = ["upsert", "read_latest", "latest_path", "next_path", "path_exists"]

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope.functions.text import is_valid_key, percent_encode
+from tickerscope.operators import history
 from tickerscope.operators import replies as rp
 from tickerscope.operators.ranking import latest_versions_top_n
+from tickerscope.plans.schemas import QUOTE_HISTORY_SCHEMA
 
 #: Bars kept per ticker ("compact" history).
 COMPACT_BARS = 100
@@ -51,11 +53,12 @@ def latest_bars_per_ticker(bars: DataFrame, n: int = COMPACT_BARS) -> DataFrame:
 
 
 def refresh_quotes_from_bars(symbols: DataFrame, bars: DataFrame,
-                             n: int = COMPACT_BARS) -> DataFrame:
+                             n: int | None = COMPACT_BARS) -> DataFrame:
     """Quotes snapshot from the provider history; prices made positive.
 
     Bars are ranked before they meet the stored map, so that each ticker is
-    down to its newest days when rows are joined, however long its history.
+    down to its newest days when rows are joined, however long its history;
+    ``n=None`` takes the whole history.
     Bars with NULL adjusted close or volume are rejected.
     """
     rows = valid_symbol_rows(symbols)
@@ -120,6 +123,18 @@ def refresh_quotes_by_run(symbols: DataFrame, responses: DataFrame, runs=None) -
                          "Stock_Region", "Stock_Currency")
 
 
+def load_quote_run(spark: SparkSession, table_dir: str, rows: DataFrame, run=None) -> None:
+    """Merge quote rows into the stored history; without a ``run`` they are a backfill, which any
+    run's rows replace.  Map rows that differ in names only count once."""
+    batch = rows.select(*QUOTE_COLUMNS).dropDuplicates(list(QUOTE_KEY)) \
+        .withColumn("last_run", F.lit(run).cast("date"))
+    history.apply_run(spark, table_dir, batch, QUOTE_KEY, "Date", "last_run")
+
+
+def read_quote_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    return history.read_history(spark, table_dir, QUOTE_HISTORY_SCHEMA)
+
+
 def quote_refresh_report(symbols: DataFrame, responses: DataFrame,
                          run_date=DEFAULT_RUN) -> DataFrame:
     """Per distinct ticker of the map (NULL as one key): reply status and bar counts."""

@@ -31,6 +31,9 @@ QUOTES_SCHEMA = StructType([
     StructField("Stock_Currency", StringType()),
 ])
 
+#: Quotes with the refresh run that delivered them; NULL for a backfill.
+QUOTE_HISTORY_SCHEMA = StructType([*QUOTES_SCHEMA.fields, StructField("last_run", DateType())])
+
 SYMBOLS_COLUMNS = ("Company_Name", "Company_ID", "Stock_Name", "Stock_Symbol", "Stock_Region",
                    "Stock_Currency")
 
