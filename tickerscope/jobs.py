@@ -8,14 +8,17 @@ one they use a fresh folder below ``spark.checkpoint.dir``, as histories do.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerscope.operators import replies as rp
 from tickerscope.operators import merge
-from tickerscope.plans import mentions, news, news_replies, quotes, symbols, validation
+from tickerscope.plans import mentions, news, news_replies, quotes, refresh_runs, symbols, validation
 from tickerscope.plans.schemas import NEWS_SCHEMA, QUOTES_SCHEMA
 from tickerscope.session import checkpoint_root, scratch_path
 from tickerscope.sources import csv_files
@@ -282,6 +285,25 @@ def backfill_quote_history(spark: SparkSession, base: str, table_dir: str | None
     return _load_quote_runs(spark, t, table_dir)
 
 
+def quotes_from_company_list(spark: SparkSession, base: str, map_snapshot: str | None = None,
+                             snapshot: str | None = None) -> DataFrame:
+    """From company names to prices: resolve and store the map, then build the quotes of its tickers.
+
+    A step that finds nothing gives no quotes and leaves what is stored as it was.
+    """
+    t = Tables(spark, base)
+    map_path = _new_version(spark, map_snapshot, "symbols-snapshot")
+    try:
+        csv_files.write_csv(symbols.resolve_symbols_from_replies(t.companies, t.responses), map_path)
+    except csv_files.EmptySnapshotError:
+        return spark.createDataFrame([], QUOTES_SCHEMA)
+    stored = csv_files.read_csv(spark, map_path, csv_files.string_schema(symbols.SYMBOL_COLUMNS))
+    rows = _materialized(quotes.quotes_of_map(stored, t.bars))
+    with suppress(csv_files.EmptySnapshotError):
+        csv_files.write_decimal_comma_csv(rows, _new_version(spark, snapshot, "quotes-snapshot"))
+    return rows
+
+
 def quotes_csv_lines(spark: SparkSession, base: str) -> DataFrame:
     """Exact lines of the written ';' quotes snapshot."""
     t = Tables(spark, base)
@@ -316,6 +338,39 @@ def export_quotes_json(spark: SparkSession, base: str, snapshot: str | None = No
     return csv_files.to_json_records(csv_files.require_rows(stored, "quotes snapshot"))
 
 
+# ----------------------------------------------------------------------------- runs
+
+
+REFRESH_DAYS = (dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+
+
+def daily_refresh_runs(spark: SparkSession, base: str, folder: str | None = None,
+                       runs: Sequence[dt.date] = REFRESH_DAYS) -> DataFrame:
+    """Refresh the stored quotes and news from each run's replies; return the log of all runs.
+
+    ``folder`` keeps both snapshots and the log, for later runs and exports to go on with.
+    """
+    t = Tables(spark, base)
+    checkpoint_root(spark)
+    folder = folder or scratch_path(spark, "refresh-runs")
+    datasets = {
+        "quotes": (partial(quotes.refresh_quotes_from_replies, t.symbols), csv_files.write_decimal_comma_csv,
+                   partial(csv_files.read_decimal_comma_csv, spark, schema=QUOTES_SCHEMA)),
+        "news": (partial(news_replies.refresh_news_from_replies, t.watchlist), write_news_snapshot,
+                 partial(csv_files.read_csv, spark, schema=NEWS_SCHEMA, null_text="")),
+    }
+    for run in runs:
+        for name, (refresh, write, read) in datasets.items():
+            refresh_runs.refresh_dataset(spark, folder, name, run, refresh(t.responses, run), write, read)
+    return refresh_runs.read_log(spark, folder).select("run_date", "dataset", "new_rows", "replaced", "stored_run",
+                                                       "stored_rows")
+
+
+def requests_to_repeat(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return refresh_runs.requests_to_repeat(t.companies, t.symbols, t.watchlist, t.responses)
+
+
 # ----------------------------------------------------------------------------- symbols
 
 
@@ -438,3 +493,9 @@ def news_day_returns(spark: SparkSession, base: str) -> DataFrame:
     from tickerscope.plans.insights import news_day_returns as returns
     t = Tables(spark, base)
     return returns(t.symbols, t.bars, t.watchlist, t.blacklist, t.articles)
+
+
+def company_news_terms(spark: SparkSession, base: str) -> DataFrame:
+    from tickerscope.plans.insights import company_news_terms as terms
+    t = Tables(spark, base)
+    return terms(t.watchlist, t.blacklist, t.articles)

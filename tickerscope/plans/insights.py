@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerscope.functions.text import normalize_name
 from tickerscope.operators.asof import next_point
+from tickerscope.operators.mentions import company_aliases, match_mentions
+from tickerscope.operators.ranking import top_n_per_group
 from tickerscope.plans import news
 from tickerscope.plans.quotes import QUOTE_KEY, latest_bars, refresh_quotes_from_bars, valid_symbol_rows
 
@@ -50,7 +53,6 @@ def source_news_volume(watchlist: DataFrame, blacklist: DataFrame, articles: Dat
     a large share of all articles); counts are plain aggregates with a
     map-side partial step, so a dominant source does not reach one task whole.
     """
-    from tickerscope.operators.mentions import company_aliases, match_mentions
     cols = ["article_id", "title", "body", "source_uri", "date", "lang", "data_type"]
     elig = news.eligible_articles(articles.select(*cols), blacklist, as_of)
     per = elig.select("source_uri", "date", "article_id").distinct() \
@@ -97,3 +99,36 @@ def news_day_returns(symbols: DataFrame, bars: DataFrame, watchlist: DataFrame,
     change = F.when(F.col("before") != 0, F.col("price") / F.col("before") - 1)
     return by_day.join(days.where("before IS NOT NULL"), ["Stock_Symbol", "Date"]) \
         .select(*key, "Date", *counts, "price", change.alias("day_return"))
+
+
+def company_news_terms(watchlist: DataFrame, blacklist: DataFrame, articles: DataFrame,
+                       as_of=news.DEFAULT_AS_OF, n: int = 10) -> DataFrame:
+    """Per company and language the ``n`` words that set its recent articles apart from all others.
+
+    A word's score is the number of the company's articles that have it, times the
+    logarithm of how much more frequent it is there than in all eligible articles of
+    the language; the company's own aliases don't count.  Articles are cut into
+    words where they are scanned and shuffled once, by id, for all counts.
+    """
+    texts = ("article_id", "lang", "title", "body")
+    eligible = news.eligible_articles(articles.select(*texts, "date", "data_type", "source_uri"), blacklist, as_of)
+    text = normalize_name(F.concat_ws(" ", "title", "body"))
+    words = eligible.select("article_id", "lang", F.array_remove(F.array_distinct(F.split(text, " ")), "")
+                            .alias("words")).dropDuplicates(["article_id"])
+    aliases = company_aliases(watchlist)
+    mentions = match_mentions(eligible, aliases).select("Company_Name", "article_id").join(words, "article_id")
+
+    of_lang = words.groupBy("lang").agg(F.count("*").alias("all_articles"))
+    of_word = words.select("lang", F.explode("words").alias("term")).groupBy("lang", "term") \
+        .agg(F.count("*").alias("with_term"))
+    of_company = mentions.groupBy("Company_Name", "lang").agg(F.count("*").alias("mentioning"))
+    own = aliases.select("Company_Name", F.explode(F.split("alias", " ")).alias("term")).distinct()
+    found = mentions.select("Company_Name", "lang", F.explode("words").alias("term")) \
+        .groupBy("Company_Name", "lang", "term").agg(F.count("*").alias("n_articles")) \
+        .join(own, ["Company_Name", "term"], "left_anti") \
+        .join(of_word, ["lang", "term"]).join(of_company, ["Company_Name", "lang"]).join(of_lang, "lang")
+    share = (F.col("n_articles") / F.col("mentioning")) / (F.col("with_term") / F.col("all_articles"))
+    scored = found.withColumn("score", F.round(F.col("n_articles") * F.log(share), 6))
+    ranked = top_n_per_group(scored, ["Company_Name", "lang"], [F.col("score").desc(), F.col("term").asc()], n,
+                             "term_rank")
+    return ranked.select("Company_Name", "lang", "term", "term_rank", "n_articles", "score")

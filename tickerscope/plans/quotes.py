@@ -71,6 +71,11 @@ def refresh_quotes_from_bars(symbols: DataFrame, bars: DataFrame,
                          F.col("volume").alias("Volume"), "Stock_Region", "Stock_Currency")
 
 
+def quotes_of_map(stored_map: DataFrame, bars: DataFrame) -> DataFrame:
+    """Quotes snapshot for a freshly resolved map, whose rows may differ in the listing's name only."""
+    return refresh_quotes_from_bars(stored_map.drop("Stock_Name"), bars)
+
+
 def daily_series_requests(symbols: DataFrame) -> DataFrame:
     """Request manifest: one compact daily-series query per distinct valid ticker."""
     valid = symbols.where(is_valid_key("Stock_Symbol"))
