@@ -55,6 +55,12 @@ def next_path(spark: SparkSession, table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/v{max(_versions(spark, table_dir), default=0) + 1:06d}"
 
 
+def delete_version(spark: SparkSession, path: str) -> None:
+    """Delete a version folder that the caller has written itself."""
+    fs, version, _ = _hadoop_fs(spark, path)
+    fs.delete(version, True)
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
     path = latest_path(spark, table_dir)
     if path is None:
@@ -85,4 +91,4 @@ def upsert(spark: SparkSession, table_dir: str, updates: DataFrame, key_cols: Se
     return path
 
 
-__all__ = ["upsert", "read_latest", "latest_path", "next_path", "path_exists"]
+__all__ = ["upsert", "delete_version", "read_latest", "latest_path", "next_path", "path_exists"]

@@ -10,7 +10,9 @@ join below uses prefix filtering instead: trigrams are ordered globally by
 rarity, and two sets with Jaccard >= t must share a trigram among the first
 ``|A| - ceil(t|A|) + 1`` of each set (the first common trigram of the two
 sets lies within both prefixes).  Candidates are joined on prefix trigrams
-only, which are the rare ones, then scored exactly.
+only, which are the rare ones.  The places at which that trigram stands in the
+two sets bound how much they can share, which drops most candidates where they
+meet, before they are shuffled and scored exactly.
 """
 
 from __future__ import annotations
@@ -58,13 +60,32 @@ def name_sets(df: DataFrame, name_col: str, key: str) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, key: str, rarity: DataFrame, threshold: float) -> DataFrame:
-    """(key, gram) for the prefix trigrams of each set under the rarity order."""
+    """(key, gram, size, room) for the prefix trigrams of each set under the rarity order.
+
+    ``room`` counts the set's trigrams from this one on.
+    """
     tokens = sets.select(key, F.explode("grams").alias("gram"))
     ranked = tokens.join(broadcast_if_small(rarity, RARITY_BROADCAST_ROWS), "gram")
     packed = ranked.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("df", "gram"))).alias("_ordered"))
+    size = F.size("_ordered").alias("size")
     prefix = F.slice("_ordered", 1, _prefix_len(F.size("_ordered"), threshold))
-    return packed.select(key, F.explode(prefix).alias("_p")).select(key, F.col("_p.gram").alias("gram"))
+    return packed.select(key, size, F.posexplode(prefix).alias("_place", "_p")) \
+        .select(key, F.col("_p.gram").alias("gram"), "size", (F.col("size") - F.col("_place")).alias("room"))
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, threshold: float, rarity: DataFrame) -> DataFrame:
+    """Distinct (l_key, r_key) that may score ``threshold`` or more.
+
+    If the first trigram that two sets have in common leaves room for p and q
+    trigrams, they share at most the lesser of both.  Pairs that pass at a later common
+    trigram have passed at the first one too, so testing each match loses none.
+    """
+    lp = _prefixes(left, "l_key", rarity, threshold).withColumnsRenamed({"size": "l_size", "room": "l_room"})
+    rp = _prefixes(right, "r_key", rarity, threshold).withColumnsRenamed({"size": "r_size", "room": "r_room"})
+    most = F.least("l_room", "r_room")
+    enough = most * (1 + threshold) >= (F.col("l_size") + F.col("r_size")) * threshold - _EPS
+    return lp.join(rp, "gram").where(enough).select("l_key", "r_key").distinct()
 
 
 def gram_rarity(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -83,9 +104,7 @@ def similar_name_pairs(left: DataFrame, right: DataFrame, threshold: float,
     """
     if rarity is None:
         rarity = gram_rarity(left, right)
-    lp = _prefixes(left, "l_key", rarity, threshold)
-    rp = _prefixes(right, "r_key", rarity, threshold)
-    cand = lp.join(rp, "gram").select("l_key", "r_key").distinct()
+    cand = candidate_pairs(left, right, threshold, rarity)
     scored = cand.join(left.withColumnRenamed("grams", "l_grams"), "l_key") \
         .join(right.withColumnRenamed("grams", "r_grams"), "r_key") \
         .select("l_key", "r_key", jaccard(F.col("l_grams"), F.col("r_grams")).alias("score"))

@@ -7,4 +7,5 @@ overwrites its own folder, so the output is exactly-once; progress lives in
 the query's checkpoint, so a restart picks up only files not yet processed.
 Late rows are never dropped: no watermark is set, and the latest-reply rules
 are applied when the result table is read.
+The company-to-ticker snapshot is small and is brought up to date in each micro-batch instead.
 """

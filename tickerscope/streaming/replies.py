@@ -1,4 +1,4 @@
-"""Build snapshots incrementally from replies as they land.
+"""Build quotes and news incrementally from replies as they land.
 
 Each micro-batch records an index row per landed reply (kind, run, key,
 received_at, response_id, batch) and the rows its payload yields, tagged with
@@ -45,23 +45,19 @@ def _status(replies: DataFrame) -> DataFrame:
 
 def start_reply_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Index every landed reply and keep the rows of each kind it yields."""
+    """Index every landed reply and keep the quotes and news it yields."""
 
     def build(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         distinct = batch.dropDuplicates(["response_id"]).withColumn("batch_id",
                                                                     F.lit(batch_id).cast("long"))
         ident = ["response_id", "batch_id"]
         index = _status(distinct).select(*[f.name for f in INDEX_SCHEMA.fields])
-        cand = rp.symbol_candidates(distinct.where(F.col("kind") == rp.SYMBOL_SEARCH)) \
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
         bars = rp.series_bars(distinct.where(F.col("kind") == rp.DAILY_SERIES)) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         arts = rp.article_elements(distinct.where(F.col("kind") == rp.ARTICLE_SEARCH)) \
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         return {
             "index": index,
-            "candidates": cand.select(*ident, "position", "Stock_Symbol", "Stock_Name",
-                                      "Stock_Region", "Stock_Currency", "match_score"),
             "bars": bars.where(F.col("accepted")).select(
                 *ident, "Date", F.abs("adjusted_close").alias("price"), "volume"),
             "articles": arts.select(*ident, "position", "title", "lang", "url", "date", "time",
@@ -101,18 +97,6 @@ def _rows(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def streamed_symbols(spark: SparkSession, out_dir: str, companies: DataFrame,
-                     run_date) -> DataFrame:
-    """Symbols snapshot of a run from the replies landed so far."""
-    from tickerscope.plans.symbols import MATCH_THRESHOLD, SYMBOL_COLUMNS, valid_company_rows
-    chosen = counting_replies(spark, out_dir, rp.SYMBOL_SEARCH) \
-        .where(F.col("run_date") == F.lit(run_date).cast("date"))
-    cand = _rows(spark, out_dir, "candidates").where(F.col("match_score") > MATCH_THRESHOLD)
-    picked = cand.join(chosen, ["response_id", "batch_id"])
-    rows = valid_company_rows(companies)
-    return rows.join(picked, rows["Company_ID"] == picked["request_key"]).select(*SYMBOL_COLUMNS)
-
-
 def streamed_quotes(spark: SparkSession, out_dir: str, symbols: DataFrame) -> DataFrame:
     """Quote rows of every run from the replies landed so far, with run_date."""
     from tickerscope.plans.quotes import valid_symbol_rows
