@@ -34,6 +34,36 @@ def test_hidden_elements_end(field, before):
     assert field.main_text(before + article) == "Title\nThe text stays."
 
 
+#: Pages in common markup, with the text that a reader would take for the article.
+WRITTEN = {
+    "<body><p>First.</p><p>Second.</p></body>": "First.\nSecond.",
+    "<body><div><p>First.</p><p>Second.</p></div></body>": "First.\nSecond.",
+    "<body><h1>Head</h1><p>First.</p><p>Second.</p></body>": "Head\nFirst.\nSecond.",
+    """<article><h1>Bread</h1><p>Bake it.</p></article><section id="disqus_thread"><p>Nice one!</p></section>""":
+        "Bread\nBake it.",
+    """<article><h1>Bread</h1><p>Bake it.</p></article><h2>2 thoughts</h2><ol class="comment-list"><li>Nice!</ol>""":
+        "Bread\nBake it.",
+    """<body class="single"><header id="masthead" class="site-header"><p>A blog</p></header>
+    <nav id="site-navigation"><ul><li><a href="/">Home</a></li></ul></nav><div id="content" class="site-content">
+    <main id="main" class="site-main"><article id="post-1" class="post type-post"><h1 class="entry-title">Bread</h1>
+    <div class="entry-content"><p>Flour first.</p><h2>Oven</h2><p>Make it <a href="x">hot</a>.</p><ul><li>Salt</li></ul>
+    </div></article><div id="comments" class="comments-area"><h2 class="comments-title">2 thoughts on Bread</h2>
+    <ol class="comment-list"><li class="comment"><p>I agree.</p></li></ol><div id="respond"><h3>Leave a reply</h3>
+    <form><p>Your email</p></form></div></div></main><aside id="secondary" class="widget-area"><h2>Recent</h2>
+    <ul><li><a href=x>Other</a></li></ul></aside></div><footer id="colophon"><p>Proudly powered.</p></footer></body>""":
+        "Bread\nFlour first.\nOven\nMake it hot.\nSalt",
+    """<body><div class="top-nav"><a href=/>News</a> <a href=/s>Sport</a></div><div class="page"><div class="story">
+    <h1>Storm</h1><p>Rain fell.</p><div class="ad">Buy now.</div><p>It stopped.</p></div><div class="related">
+    <h3>More</h3><ul><li><a href=1>Wind</a></li></ul></div></div><div class="footer">&copy; News</div></body>""":
+        "Storm\nRain fell.\nIt stopped.",
+}
+
+
+@pytest.mark.parametrize("page", WRITTEN)
+def test_common_markup(field, page):
+    assert field.main_text(page) == WRITTEN[page]
+
+
 def test_custom_elements_are_text(field):
     page = "<article><title-card>One card.</title-card><select-box>Two boxes.</select-box></article>"
     assert field.main_text(page) == "One card.\nTwo boxes."

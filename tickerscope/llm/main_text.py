@@ -28,6 +28,7 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that divide a page into regions.
 REGIONS = set("article main aside nav header footer form section div ul ol".split())
+HEADINGS = {f"<h{k}>" for k in range(1, 7)}
 VOID = set("area base col embed hr img input link meta param source track".split())
 #: Elements that end when the next of their kind begins.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th",
@@ -87,7 +88,18 @@ def tokens(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
 
 
 def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
-    """(text, features of the ancestors, share of linked text) of each leaf block in order."""
+    """(text, features of the ancestors, share of linked text) of each leaf block in order.
+
+    A heading belongs to what it leads to, so it also has the region of the next block.
+    """
+    found = list(_leaves(page))
+    for (text, path, linked), (_, following, _) in zip(found, [*found[1:], ("", (), 0.0)]):
+        if not HEADINGS.isdisjoint(path):
+            path += tuple(f"before {f}" for f in following if f.startswith("in "))
+        yield text, path, linked
+
+
+def _leaves(page: str) -> Iterator[tuple[str, tuple[str, ...], float]]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked = at = 0
@@ -211,9 +223,11 @@ def fit(pages: Iterable[tuple[str, str]], steps: int = 150) -> Field:
     return field
 
 
-#: Regions of the training pages: opening tags, as websites commonly write them.
+#: Regions of the training pages: opening tags, as websites commonly write them.  The text may
+#: also stand in a plain element, or in none at all.
 MAIN = ("article", "main", 'div class="content"', 'div class="post-body"', 'div id="story"',
-        'div class="entry content"', 'section class="article-text"', 'div role="main"')
+        'div class="entry content"', 'section class="article-text"', 'div role="main"',
+        'article class="post hentry"', 'div class="story-body"', "div", "section", "", "")
 REST = {
     "menu": ("nav", 'div class="menu"', 'ul class="navigation"', 'div id="navbar"', 'div class="breadcrumb"'),
     "header": ("header", 'div class="header"', 'div id="masthead"', 'div class="site-header top"'),
@@ -224,7 +238,9 @@ REST = {
     "sidebar": ("aside", 'div class="sidebar"', 'div id="related"', 'div class="widget"'),
     "form": ("form", 'form class="newsletter"', 'div class="subscribe"', 'form id="search"'),
     "comments": ('section class="comments"', 'div id="comments"', 'div class="comment-list"',
-                 'ol class="comment"', 'div class="reader-comments"'),
+                 'ol class="comment"', 'div class="reader-comments"', 'section id="disqus_thread"',
+                 'div id="respond"', 'div class="responses"', 'section class="replies"',
+                 'div class="discussion"'),
     "footer": ("footer", 'div class="footer"', 'div id="site-footer"', 'div class="copyright"'),
 }
 
@@ -239,7 +255,7 @@ def example_pages(count: int = 500, seed: int = 1) -> Iterator[tuple[str, str]]:
         return " ".join(words).capitalize() + pick.choice([".", ".", "", "!"])
 
     def region(tag: str, inner: str) -> str:
-        return f"<{tag}>{inner}</{tag.split()[0]}>"
+        return f"<{tag}>{inner}</{tag.split()[0]}>" if tag else inner
 
     def rest(kind: str) -> str:
         linked = "".join(f"<li><a href='#'>{text(2)}</a></li>" for _ in range(pick.randint(1, 7)))
@@ -249,7 +265,8 @@ def example_pages(count: int = 500, seed: int = 1) -> Iterator[tuple[str, str]]:
             prose = f"<ul>{linked}</ul>"
         if kind == "footer":
             prose = "&copy; " * (pick.random() < 0.6) + prose
-        return region(pick.choice(REST[kind]), prose)
+        title = f"<h{pick.randint(2, 4)}>{text(6)}" * (kind in ("comments", "sidebar") and pick.random() < 0.3)
+        return (title and title + f"</{title[1:3]}>") + region(pick.choice(REST[kind]), prose)
 
     for _ in range(count):
         lines, inner = [], []
