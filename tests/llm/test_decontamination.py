@@ -41,6 +41,22 @@ def test_all_planted_items_are_found(spark, monkeypatch):
     assert dc.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_partly_quoted_items_score_the_same_in_one_index_and_in_four(spark, monkeypatch):
+    items, texts, _ = made_up(3)
+    pick = random.Random(4)
+    quoted = []
+    for d, text in texts:
+        words = pick.choice(items)[1].split(" ")
+        quoted.append((d, text + " " + " ".join(w for w in words if pick.random() < 0.93)))
+    tables = (spark.createDataFrame(quoted, "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id long, text string"))
+    found = []
+    for most in (20_000, 30):
+        monkeypatch.setattr(dc, "MOST_ITEMS", most)
+        found.append({(r["doc_id"], r["item_id"]): round(r["score"], 5) for r in dc.contaminated(*tables).collect()})
+    assert found[0] == found[1] and 50 < len(found[0]) < 300
+
+
 def test_no_passage_above_the_threshold_is_skipped(monkeypatch):
     """Scores of the pruned search are those of scoring every passage with every item."""
     items, texts, _ = made_up(2)

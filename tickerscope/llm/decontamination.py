@@ -41,12 +41,29 @@ def _distinct(numbers: np.ndarray) -> np.ndarray:
     return numbers[np.append(True, numbers[1:] != numbers[:-1])[:len(numbers)]].astype(np.int64)
 
 
+@dataclass
+class Statistics:
+    """What BM25 needs to know of all items: how many there are, their mean and greatest number of
+    words, and how many of them have each of some terms (sorted)."""
+
+    items: int
+    mean: float
+    most: int
+    terms: np.ndarray
+    having: np.ndarray
+
+
 @dataclass
 class Index:
-    """BM25 weights of items, as shares of each item's own score."""
+    """BM25 weights of items, as shares of each item's own score.
+
+    Where they are only a part of all items, ``of_all`` makes their weights the
+    same as in one index of all.
+    """
 
     texts: list[str]
     items: list[int]
+    of_all: Statistics | None = None
     terms: np.ndarray = field(init=False)
     weights: np.ndarray = field(init=False)
 
@@ -58,9 +75,11 @@ class Index:
         self.terms, term = np.unique(value, return_inverse=True)
         pair, count = np.unique(term * len(size) + item, return_counts=True)
         term, item = np.divmod(pair, max(len(size), 1))
-        having = np.bincount(term, minlength=len(self.terms))
-        rare = np.maximum(np.log((len(size) - having + 0.5) / (having + 0.5)), 0.05)
-        usual = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * size / max(size.mean(), 1))
+        known = self.of_all or Statistics(len(size), size.mean(), size.max(initial=0), self.terms,
+                                          np.bincount(term, minlength=len(self.terms)))
+        having = known.having[np.searchsorted(known.terms, self.terms)]
+        rare = np.maximum(np.log((known.items - having + 0.5) / (having + 0.5)), 0.05)
+        usual = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * size / max(known.mean, 1))
         weight = rare[term] * count * (SATURATION + 1) / (count + usual[item])
         weight /= np.bincount(item, weight, minlength=len(size))[item]
         # postings by term: the item and its weight
@@ -71,7 +90,7 @@ class Index:
         self.block, self.block_most = block[head], np.maximum.reduceat(self.weight, head)
         self.first_block = np.searchsorted(term[head], np.arange(len(self.terms) + 1))
         self.most = np.maximum.reduceat(self.weight, self.first[:-1])
-        self.passage = max(LEAST_PASSAGE, int(size.max(initial=0)))
+        self.passage = max(LEAST_PASSAGE, int(known.most))
         self.parts = [self._triples(t) for t in self.texts]
 
     @staticmethod
@@ -144,6 +163,16 @@ class Index:
         return np.concatenate([units.runs(words, k) for k in ((1, 2, 3) if short else (3,))])
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, text) -> (part, size, terms): an item's number of words and its distinct terms."""
+    for batch in batches:
+        data, bounds = units.utf8(batch.column("text"))
+        _, _, value, first = units.words(_plain(data), bounds)
+        terms = [np.unique(value[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array(np.diff(first)),
+                                          pa.array(terms, pa.list_(pa.int64()))], ["part", "size", "terms"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for each benchmark item
     found in a text.
@@ -157,9 +186,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def found(rows: list) -> DataFrame:
-        index = spark.sparkContext.broadcast(
-            Index([r["text"] for r in rows], [r["item_id"] for r in rows]))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)).alias("part")
+    counted = items.select(part, "text").mapInArrow(_item_terms, "part long, size long, terms array<long>")
+    sizes = counted.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+    terms = counted.select("part", F.explode("terms").alias("term"))
+    having = terms.groupBy("term").agg(F.count("*").alias("having"))
+
+    def found(k: int, rows: list) -> DataFrame:
+        own = having.join(terms.where(F.col("part") == k), "term", "left_semi").toArrow()
+        term, count = (own.column(c).to_numpy() for c in ("term", "having"))
+        order = np.argsort(term.view(np.uint64))
+        index = spark.sparkContext.broadcast(Index(
+            [r["text"] for r in rows], [r["item_id"] for r in rows],
+            Statistics(*sizes, term.view(np.uint64)[order], count[order])))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -173,9 +212,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     parts = []
     for k in range(indexes):  # a part holds MOST_ITEMS / 2 items on average
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == k).collect()
+        rows = items.where(part == k).collect()
         if rows:
-            parts.append(found(rows))
+            parts.append(found(k, rows))
     if not parts:
         return spark.createDataFrame([], schema)
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
