@@ -43,6 +43,29 @@ FALSE_SHARE = 0.05
 STEP, MOST_STEPS = 0.1, 700
 
 SPAN = "array<struct<start:int,rank:int,end:int>>"
+BLOCK = 128
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The items in lists of ``BLOCK``.  What grows item by item is copied at each step, so it is
+    made up block by block, and a text with very many matches takes little more than linear time."""
+    return _bound(items, lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(x) - 1) / BLOCK).cast("int"), F.lit(1)),
+        lambda k: F.slice(x, k * BLOCK + 1, BLOCK)))
+
+
+def _before(blocks: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The running value before each block, from 0; ``step`` takes it and a block to the next one."""
+    walked = F.aggregate(blocks, F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("all")),
+                         lambda done, block: F.struct(
+                             step(done["now"], block).alias("now"),
+                             F.concat(done["all"], F.array(done["now"])).alias("all")))
+    return walked["all"]
 
 
 def spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0) -> Column:
@@ -50,26 +73,25 @@ def spans(text: Column, pattern: str, rank: int, group: int = 0, least: int = 0)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     long_enough = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
                               lambda g: F.length(g) >= least)
-    sizes = F.arrays_zip(
+    sizes = F.filter(F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.transform(found, F.length).alias("size"), long_enough.alias("counts"))
+        F.transform(found, F.length).alias("size"), long_enough.alias("counts")),
+        lambda x: x["size"].isNotNull())
     start = lambda done, x: done["end"] + x["gap"]
-    walked = F.aggregate(
-        F.filter(sizes, lambda x: x["size"].isNotNull()),
-        F.struct(F.lit(0).alias("end"), F.array().cast(SPAN).alias("spans")),
-        lambda done, x: F.struct(
-            (start(done, x) + x["size"]).alias("end"),
-            F.when(x["counts"], F.concat(done["spans"], F.array(F.struct(
-                start(done, x).alias("start"), F.lit(rank).alias("rank"),
-                (start(done, x) + x["size"]).alias("end"))))).otherwise(done["spans"])
-            .alias("spans")),
-        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(SPAN))
-
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    def walked(block: Column, begin: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(begin.alias("end"), F.array().cast(SPAN).alias("spans")),
+            lambda done, x: F.struct(
+                (start(done, x) + x["size"]).alias("end"),
+                F.when(x["counts"], F.concat(done["spans"], F.array(F.struct(
+                    start(done, x).alias("start"), F.lit(rank).alias("rank"),
+                    (start(done, x) + x["size"]).alias("end"))))).otherwise(done["spans"])
+                .alias("spans")),
+            lambda done: done["spans"])
+    length = lambda now, block: F.aggregate(block, now, lambda total, x: total + x["gap"] + x["size"])
+    all_spans = _bound(_blocks(sizes), lambda blocks: F.flatten(F.zip_with(blocks, _before(blocks, length), walked)))
+    return F.when(text.rlike(pattern), all_spans).otherwise(F.array().cast(SPAN))
 
 
 def _tail(z: Column) -> Column:
@@ -157,23 +179,34 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = docs.withColumn("secrets", F.explode(F.array(
         F.struct(known.alias("known"), _candidates(text).alias("coded")))))
     passed = F.filter(F.col("secrets.coded"), lambda x: x["step"] < F.get(limits, x["lengths"]))
-    fresh = F.filter(F.transform(passed, lambda x: x["span"]), lambda s: ~F.exists(
-        F.col("secrets.known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    meets = lambda s: lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])
+    # whole blocks of known spans are passed over
+    ranges = F.transform(_blocks(F.col("secrets.known")), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda k: k["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda k: k["end"])).alias("end"), block.alias("spans")))
+    fresh = F.when(F.size("secrets.known") == 0, F.transform(passed, lambda x: x["span"])).otherwise(
+        _bound(ranges, lambda r: F.filter(F.transform(passed, lambda x: x["span"]), lambda s: ~F.exists(
+            r, lambda block: meets(s)(block) & F.exists(block["spans"], meets(s))))))
     return found.withColumn("secrets", F.explode(F.array(F.sort_array(F.concat(
         "secrets.known", F.coalesce(fresh, F.array().cast(SPAN)))))))
 
 
 def masked(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with a mark in place of each secret; overlapping ones share a mark."""
-    cut = F.aggregate(
-        secrets, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")),
-        lambda done, s: F.when(s["start"] < done["end"], F.struct(
-            done["text"].alias("text"), F.greatest(done["end"], s["end"]).alias("end")))
-        .otherwise(F.struct(F.concat(
-            done["text"], F.substring(text, done["end"] + 1, s["start"] - done["end"]), F.lit(mark))
-            .alias("text"), s["end"].alias("end"))),
-        lambda done: F.concat(done["text"], F.substring(text, done["end"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, cut).otherwise(text)
+    def cut(block: Column, begin: Column) -> Column:
+        return _bound(F.substring(text, begin + 1, furthest(begin, block) - begin), lambda part: F.aggregate(
+            block, F.struct(F.lit("").alias("text"), begin.alias("end")),
+            lambda done, s: F.when(s["start"] < done["end"], F.struct(
+                done["text"].alias("text"), F.greatest(done["end"], s["end"]).alias("end")))
+            .otherwise(F.struct(F.concat(
+                done["text"], F.substring(part, done["end"] - begin + 1, s["start"] - done["end"]), F.lit(mark))
+                .alias("text"), s["end"].alias("end"))),
+            lambda done: done["text"]))
+    furthest = lambda now, block: F.greatest(now, F.array_max(F.transform(block, lambda s: s["end"])))
+    all_parts = _bound(_blocks(secrets), lambda blocks: F.array_join(
+        F.zip_with(blocks, _before(blocks, furthest), cut), ""))
+    rest = F.substring(text, furthest(F.lit(0), secrets) + 1, F.length(text))
+    return F.when(F.size(secrets) > 0, F.concat(all_parts, rest)).otherwise(text)
 
 
 def written(secrets: Column) -> Column:
