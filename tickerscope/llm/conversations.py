@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 BLANK = " \t\n\v\f\r"
+SHORT = 32
 ENDINGS = (".", "!", "?")
 
 #: What may follow in each state: nothing yet, after a system turn, a user's, an assistant's.
@@ -111,6 +113,12 @@ def mark_faults(turns: list[Turn]) -> None:
 
 def cheapest_audit(turns: list[Turn]) -> tuple[int, str]:
     """Cost and letters of the cheapest edits, (K)eep, (R)erole, (D)elete and (I)nsert."""
+    steps = tuple((turn.role[:1], turn.fault) for turn in turns)
+    return _audit_of_short(steps) if len(steps) <= SHORT else _audit_of(steps)
+
+
+def _audit_of(steps: tuple[tuple[str, str | None], ...]) -> tuple[int, str]:
+    """The cheapest audit for turns of which the role's initial and the fault are known."""
     best: dict[int, tuple[int, Audit]] = {NOTHING: (0, Audit())}
 
     def offer(into: dict, state: int, cost: int, before: Audit, letter: str) -> bool:
@@ -131,14 +139,14 @@ def cheapest_audit(turns: list[Turn]) -> tuple[int, str]:
                 open_states.append(NEXT[state])
 
     insert(best)
-    for turn in turns:
+    for letter, fault in steps:
         after: dict[int, tuple[int, Audit]] = {}
-        initial = {"s": SYSTEM, "u": USER, "a": ASSISTANT}.get(turn.role[:1])
+        initial = {"s": SYSTEM, "u": USER, "a": ASSISTANT}.get(letter)
         for state, (cost, audit) in best.items():
             offer(after, state, cost + DELETE, audit, "D")
-            if turn.fault in ("blank", "duplicate"):
+            if fault in ("blank", "duplicate"):
                 continue
-            cost += TRUNCATED * (turn.fault == "truncated")
+            cost += TRUNCATED * (fault == "truncated")
             if initial == NEXT[state] or (initial, state) == (SYSTEM, NOTHING):
                 offer(after, initial, cost, audit, "K")
             offer(after, NEXT[state], cost + REROLE, audit, "R")
@@ -149,6 +157,10 @@ def cheapest_audit(turns: list[Turn]) -> tuple[int, str]:
     return least, min(audit for cost, audit in ends if cost == least).letters()
 
 
+#: Most conversations are short and alike in roles and faults, so their audits are worked out once.
+_audit_of_short = lru_cache(maxsize=20_000)(_audit_of)
+
+
 def repaired(turns: list[Turn], audit: str) -> list[Turn]:
     """The turns after the edits of ``audit``."""
     out, state, rest = [], NOTHING, iter(turns)
