@@ -25,7 +25,9 @@ def made_up(n, seed):
 
 def test_held_out_accuracy():
     texts, labels = made_up(1500, 1)
-    chain = toxicity.fit_chain(pa.array(texts), labels)
+    value, text = toxicity.word_lists(pa.array(texts))
+    words, at = np.unique(value, return_inverse=True)
+    chain = toxicity.fit_chain(words, at, text, labels)
     fresh, truth = made_up(500, 2)
     found = chain.predict(pa.array(fresh)) > 0.5
     assert (found == truth).mean(0).min() > 0.97

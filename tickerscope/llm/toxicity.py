@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerscope.llm import units
@@ -127,44 +127,59 @@ class Chain:
         return known
 
 
-def fit_chain(texts: pa.Array, labels: np.ndarray) -> Chain:
-    """Fit the models on texts with one column of 0/1 labels for each category."""
-    parts = [word_lists(texts.slice(lo, 250)) for lo in range(0, len(texts), 250)]  # saves memory
-    value = np.concatenate([np.empty(0, np.uint64), *(v for v, _ in parts)])
-    text = np.concatenate([np.empty(0, np.int32), *((t + 250 * i).astype(np.int32)
-                                                    for i, (_, t) in enumerate(parts))])
-    del parts
-    words, at = np.unique(value, return_inverse=True)
-    at = at.astype(np.int32)
-    often = (np.bincount(at) > 3)[at]  # rarer words can't tell anything from chance
-    value, text, at = value[often], text[often], at[often]
-    fold = np.arange(len(texts)) % FOLDS
-    known, models = np.empty((len(texts), 0)), []
+def fit_chain(words: np.ndarray, at: np.ndarray, text: np.ndarray, labels: np.ndarray) -> Chain:
+    """Fit the models on texts with one column of 0/1 labels for each category.
+
+    Text ``text[i]`` has the word ``words[at[i]]``; ``words`` is sorted.
+    """
+    fold = np.arange(len(labels)) % FOLDS
+    known, models = np.empty((len(labels), 0)), []
     for label in labels.T.astype(float):
         models.append(fit_linear(words, at, text, known, label))
-        unseen = np.empty(len(texts))
+        unseen = np.empty(len(labels))
         for k in range(FOLDS):
             mine, rest = fold == k, np.flatnonzero(fold != k)
             others = ~mine[text]
             model = fit_linear(words, at[others], (np.cumsum(~mine) - 1)[text[others]],
                                known[rest], label[rest])
-            unseen[mine] = model.predict(value, text, known)[mine]
+            unseen[mine] = model.predict(words[at], text, known)[mine]
         known = np.column_stack([known, unseen])
     return Chain(models)
 
 
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(example, text) -> (example, word), one row for each distinct word of a text."""
+    for batch in batches:
+        for part in units.slices(batch, "text", 1 << 20):
+            value, text = word_lists(part.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("example").take(pa.array(text)), pa.array(value.view(np.int64))], ["example", "word"])
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Chain:
     """Fit the chain on at most ``sample`` labelled texts: low quality first, then toxicity.
 
     ``labels`` has doc_id, quality and toxic (0 or 1); rows with a NULL are left out.
+    Texts of one doc_id are one example, and one without a text has no words.  Texts are cut into words
+    where they are stored; the driver gets the examples of each word that has more than three,
+    since rarer ones can't tell anything from chance.
     """
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "toxic")  # over the sample only
     chosen = labels.select("doc_id", "quality", "toxic").dropna() \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toArrow()
-    low = 1 - rows.column("quality").to_numpy()
-    return fit_chain(rows.column("text").combine_chunks(),
-                     np.column_stack([low, rows.column("toxic").to_numpy()]))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "toxic").limit(sample) \
+        .withColumn("example", F.row_number().over(order) - 1)
+    examples = chosen.orderBy("example").toArrow()
+    postings = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "example")), "doc_id") \
+        .select("example", "text").mapInArrow(_words_of, "example int, word long") \
+        .groupBy("word").agg(F.collect_set("example").alias("examples")).where(F.size("examples") > 3).toArrow()
+    words = postings.column("word").to_numpy().view(np.uint64)
+    lists = postings.column("examples").combine_chunks()
+    rank = np.empty(len(words), dtype=np.int32)
+    rank[np.argsort(words)] = np.arange(len(words), dtype=np.int32)
+    at = np.repeat(rank, lists.value_lengths().to_numpy(False)) if len(words) else rank
+    text = lists.flatten().to_numpy(False).astype(np.int32)
+    low = 1 - examples.column("quality").to_numpy()
+    return fit_chain(np.sort(words), at, text, np.column_stack([low, examples.column("toxic").to_numpy()]))
 
 
 def score(docs: DataFrame, chain: Chain) -> DataFrame:
