@@ -50,7 +50,7 @@ class Likeness:
     bands: int = 32
     rows: int = 4
     slack: float = 0.2
-    pivots: int = 4
+    pivots: int = 8
 
     @property
     def most_bits(self) -> int:
