@@ -3,7 +3,8 @@ items go, secrets are masked, and what is left is encoded as tokens.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 and read again before the next one, so that no stage repeats an earlier one's
-work when executors are lost.
+work when executors are lost.  A NULL or empty text passes every stage, though only one of
+exactly repeated rows is kept; rows may lack a doc_id or share one.  Extra columns stay until the last stage.
 """
 
 from __future__ import annotations
@@ -31,10 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark."""
+    """Drop documents that contain an item of the benchmark; texts decide, not ids."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = decontamination.contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("text")
+    leaks = decontamination.contaminated(docs.select(key.alias("doc_id"), "text"), benchmark) \
+        .select(F.col("doc_id").alias("key")).distinct()
+    return docs.join(leaks, key == leaks["key"], "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
