@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerscope.functions.text import is_valid_key, normalize_name, percent_encode
+from tickerscope.functions.text import is_valid_key, percent_encode
 from tickerscope.operators import replies as rp
-from tickerscope.session import checkpoint_root
-from tickerscope.operators.similarity import gram_rarity, lsh_name_pairs, name_sets, \
-    similar_name_pairs, threshold_ladder
+from tickerscope.operators.ranking import top_n_per_group
+from tickerscope.operators.similarity import lsh_name_pairs, similar_name_pairs, trigram_set
 
 #: Candidates must score strictly above this to be kept.
 MATCH_THRESHOLD = 0.299
@@ -75,30 +74,22 @@ def symbol_refresh_report(companies: DataFrame, responses: DataFrame,
 
 # --------------------------------------------------------------------------- listings
 
-def _company_sets(companies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = valid_company_rows(companies)
-    return rows, name_sets(rows, "Company_Name", "l_key")
-
-
-def _listing_sets(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    named = listings.where(F.col("Stock_Name").isNotNull())
-    return named, name_sets(named, "Stock_Name", "r_key")
+def _company_sets(companies: DataFrame) -> DataFrame:
+    """Valid company rows with the trigrams of their names."""
+    return valid_company_rows(companies).withColumn("grams", trigram_set(F.col("Company_Name")))
 
 
-def _expand(pairs: DataFrame, rows: DataFrame, named: DataFrame) -> DataFrame:
-    """Name-level pairs back to (company row, listing) pairs."""
-    left = rows.withColumn("l_key", normalize_name("Company_Name"))
-    right = named.withColumn("r_key", normalize_name("Stock_Name"))
-    return pairs.join(left, "l_key").join(right, "r_key")
+def _listing_sets(listings: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of named listings, with the trigrams of their names."""
+    return listings.where(F.col("Stock_Name").isNotNull()) \
+        .select(*columns, trigram_set(F.col("Stock_Name")).alias("grams"))
 
 
 def name_matches(companies: DataFrame, listings: DataFrame,
                  threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """(company row, listing, match_score) for scores strictly above ``threshold``."""
-    rows, lsets = _company_sets(companies)
-    named, rsets = _listing_sets(listings)
-    pairs = similar_name_pairs(lsets, rsets, threshold, strict=True)
-    return _expand(pairs, rows, named).withColumnRenamed("score", "match_score")
+    pairs = similar_name_pairs(_company_sets(companies), _listing_sets(listings, *SYMBOL_COLUMNS[2:]), threshold)
+    return pairs.withColumnRenamed("score", "match_score")
 
 
 def resolve_symbols_from_listings(companies: DataFrame, listings: DataFrame,
@@ -107,55 +98,18 @@ def resolve_symbols_from_listings(companies: DataFrame, listings: DataFrame,
     return name_matches(companies, listings, threshold).select(*SYMBOL_COLUMNS)
 
 
-def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5,
-                        levels=(0.5, 0.2, 0.0)) -> DataFrame:
+def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5) -> DataFrame:
     """The k best-scoring listings per company row (score > 0), ranked.
 
-    Thresholds are lowered step by step: a company with at least k listings
-    scoring >= t at level t has its final top k (every unseen listing scores
-    below t); only the remaining companies go on to the next, wider level,
-    and only the last level (0) considers every listing sharing a trigram.
-    Each level's settled rows and the pending companies are checkpointed to
-    the shared checkpoint folder, which keeps every level's plan short.
+    The join keeps the k best of each block of listings where they are found, so
+    the ranking gets few rows per company, however many listings share a trigram.
     """
-    checkpoint_root(companies.sparkSession)
-    rows, lsets = _company_sets(companies)
-    named, rsets = _listing_sets(listings)
-    # Every level reads the listing trigram sets: compute them once.
-    rsets = rsets.checkpoint()
-    rarity = gram_rarity(lsets, rsets).checkpoint()
-    right = named.withColumn("r_key", normalize_name("Stock_Name"))
-    w = Window.partitionBy("Company_Name", "Company_ID").orderBy(
-        F.col("match_score").desc(), F.col("Stock_Symbol").asc())
-    pending_rows = rows.withColumn("l_key", normalize_name("Company_Name"))
-    pending_sets = lsets
-    settled = []
-    for t in threshold_ladder(levels):
-        pairs = similar_name_pairs(pending_sets, rsets, t, strict=False, rarity=rarity)
-        ranked = pairs.join(pending_rows, "l_key").join(right, "r_key") \
-            .withColumnRenamed("score", "match_score") \
-            .withColumn("match_rank", F.row_number().over(w)) \
-            .where(F.col("match_rank") <= k) \
-            .select("Company_Name", "Company_ID", "match_rank", "Stock_Symbol", "Stock_Name",
-                    "match_score")
-        if t <= 0:
-            settled.append(ranked)
-            break
-        ranked = ranked.checkpoint()
-        full = ranked.groupBy("Company_Name", "Company_ID").agg(F.count("*").alias("n")) \
-            .where(F.col("n") >= k).select("Company_Name", "Company_ID")
-        settled.append(ranked.join(full, ["Company_Name", "Company_ID"], "left_semi"))
-        pending_rows = pending_rows.join(full, ["Company_Name", "Company_ID"], "left_anti") \
-            .checkpoint()
-        if pending_rows.isEmpty():
-            break
-        pending_sets = pending_sets.join(pending_rows.select("l_key").distinct(), "l_key",
-                                         "left_semi")
-    out = settled[0]
-    for extra in settled[1:]:
-        out = out.unionByName(extra)
-    return out.select("Company_Name", "Company_ID", F.col("match_rank").cast("int"),
-                      "Stock_Symbol", "Stock_Name", "match_score")
+    pairs = similar_name_pairs(_company_sets(companies), _listing_sets(listings, "Stock_Symbol", "Stock_Name"),
+                               0.0, best=k, ties="Stock_Symbol")
+    ranked = top_n_per_group(pairs, ["Company_Name", "Company_ID"],
+                             [F.col("score").desc(), F.col("Stock_Symbol").asc()], k, "match_rank")
+    return ranked.select("Company_Name", "Company_ID", "match_rank", "Stock_Symbol", "Stock_Name",
+                         F.col("score").alias("match_score"))
 
 
 def approx_name_matches(companies: DataFrame, listings: DataFrame,
@@ -165,15 +119,12 @@ def approx_name_matches(companies: DataFrame, listings: DataFrame,
 
     A pair of Jaccard s is proposed with probability 1 - (1 - s^rows)^bands
     (30 bands of 2: about 0.94 at s = 0.3 and 0.998 at s = 0.5).  Proposed
-    pairs are re-scored exactly from the trigram sets, so every returned
+    pairs are scored exactly from the trigram sets, so every returned
     pair is a true match; only recall is approximate.
     """
-    rows_c, lsets = _company_sets(companies)
-    named, rsets = _listing_sets(listings)
-    pairs = lsh_name_pairs(lsets, rsets, threshold, bands, rows)
-    out = _expand(pairs, rows_c, named)
-    return out.select("Company_Name", "Company_ID", "Stock_Symbol",
-                      F.col("score").alias("match_score"))
+    pairs = lsh_name_pairs(_company_sets(companies), _listing_sets(listings, "Stock_Symbol"),
+                           threshold, bands, rows)
+    return pairs.withColumnRenamed("score", "match_score")
 
 
 def unresolved_companies(companies: DataFrame, listings: DataFrame, responses: DataFrame,
