@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tickerscope import jobs
 from tickerscope.operators import similarity
 from tickerscope.plans import symbols
 
@@ -54,3 +55,18 @@ def test_best_listings_of_many_blocks_are_ranked_by_score_and_symbol(spark, monk
     want = {(c, i): s for c, found in want.items() for i, (_, s) in enumerate(sorted(found)[:5], 1)}
     got = symbols.top_listing_matches(companies, listings).collect()
     assert {(r.Company_ID, r.match_rank): r.Stock_Symbol for r in got} == want
+
+
+def _stored_tables(spark, folder):
+    for name, table in zip(("companies", "listings"), _tables(spark)):
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_symbols_snapshot_is_compressed_and_holds_the_returned_rows(spark, tmp_path):
+    rows = jobs.resolve_symbols_from_listings(spark, _stored_tables(spark, tmp_path), str(tmp_path / "map"))
+    stored = list((tmp_path / "map").rglob("part-*"))
+    assert stored and all(p.name.endswith(".csv.gz") for p in stored)
+    kept = spark.read.option("header", "true").csv([str(p) for p in stored])
+    assert sorted(kept.select("Company_ID", "Stock_Symbol").collect()) == \
+        sorted(rows.select("Company_ID", "Stock_Symbol").collect())
