@@ -70,3 +70,10 @@ def test_symbols_snapshot_is_compressed_and_holds_the_returned_rows(spark, tmp_p
     kept = spark.read.option("header", "true").csv([str(p) for p in stored])
     assert sorted(kept.select("Company_ID", "Stock_Symbol").collect()) == \
         sorted(rows.select("Company_ID", "Stock_Symbol").collect())
+
+
+def test_best_match_is_enough_to_tell_that_a_company_has_one(spark):
+    companies, listings = _tables(spark)
+    every = symbols.resolve_symbols_from_listings(companies, listings)
+    best = symbols.resolve_symbols_from_listings(companies, listings, best=1)
+    assert best.count() == every.select("Company_ID").distinct().count() < every.count()

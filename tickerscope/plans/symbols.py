@@ -86,16 +86,23 @@ def _listing_sets(listings: DataFrame, *columns: str) -> DataFrame:
 
 
 def name_matches(companies: DataFrame, listings: DataFrame,
-                 threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """(company row, listing, match_score) for scores strictly above ``threshold``."""
-    pairs = similar_name_pairs(_company_sets(companies), _listing_sets(listings, *SYMBOL_COLUMNS[2:]), threshold)
+                 threshold: float = MATCH_THRESHOLD, best: int | None = None) -> DataFrame:
+    """(company row, listing, match_score) for scores strictly above ``threshold``.
+
+    With ``best``, see :func:`similar_name_pairs`, weaker matches of a company may be left out.
+    """
+    pairs = similar_name_pairs(_company_sets(companies), _listing_sets(listings, *SYMBOL_COLUMNS[2:]), threshold,
+                               best=best)
     return pairs.withColumnRenamed("score", "match_score")
 
 
 def resolve_symbols_from_listings(companies: DataFrame, listings: DataFrame,
-                                  threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Company-to-ticker rows from the security master, every listing above the threshold."""
-    return name_matches(companies, listings, threshold).select(*SYMBOL_COLUMNS)
+                                  threshold: float = MATCH_THRESHOLD, best: int | None = None) -> DataFrame:
+    """Company-to-ticker rows from the security master, every listing above the threshold.
+
+    With ``best``, weaker matches may be left out, but no company that has one.
+    """
+    return name_matches(companies, listings, threshold, best).select(*SYMBOL_COLUMNS)
 
 
 def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5) -> DataFrame:
@@ -132,7 +139,8 @@ def unresolved_companies(companies: DataFrame, listings: DataFrame, responses: D
     """Valid company rows that neither source resolves, with their reply status."""
     rows = valid_company_rows(companies)
     keys = ["Company_Name", "Company_ID"]
-    by_listings = resolve_symbols_from_listings(companies, listings).select(*keys).distinct()
+    # whether a company has a match shows in its best one
+    by_listings = resolve_symbols_from_listings(companies, listings, best=1).select(*keys).distinct()
     by_replies = resolve_symbols_from_replies(companies, responses, run_date).select(*keys) \
         .distinct()
     left = rows.join(by_listings, keys, "left_anti").join(by_replies, keys, "left_anti")
