@@ -77,3 +77,10 @@ def test_best_match_is_enough_to_tell_that_a_company_has_one(spark):
     every = symbols.resolve_symbols_from_listings(companies, listings)
     best = symbols.resolve_symbols_from_listings(companies, listings, best=1)
     assert best.count() == every.select("Company_ID").distinct().count() < every.count()
+
+
+def test_stored_matches_are_read_back_without_keeping_them_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self) or self)
+    assert jobs.load_symbols_snapshot_csv(spark, _stored_tables(spark, tmp_path)).count() > 0
+    assert not kept
