@@ -48,3 +48,8 @@ def test_starting_over(spark, library, monkeypatch):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_task_remembers_a_bounded_number_of_chunks():
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.read_vocabulary()))
+    for start in range(0, 200_000, 20_000):
+        encoder.encode([" ".join(f"x{i}" for i in range(start, start + 20_000))])
+    assert len(encoder.known) <= 100_000 + len(encoder.vocabulary.special)

@@ -29,8 +29,9 @@ VOCABULARY = "word_bpe_49k.json"
 #: Unicode white space beyond what separates bytes of ASCII text.
 WHITE_SPACE = r"[\t-\r\x20\x85\xa0  -     　]+"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
-#: Encoded chunks that a task remembers before it starts over.
-MOST_CHUNKS = 400_000
+#: Encoded chunks that a task remembers before it starts over, and bytes of text it encodes at a time.
+MOST_CHUNKS = 100_000
+PART_BYTES = 1 << 20
 
 
 def _byte_letters() -> list[str]:
@@ -199,7 +200,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, column: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for part in units.slices(batch, column):
+            for part in units.slices(batch, column, PART_BYTES):
                 ids = encoder.encode(part.column(names.index(column)).fill_null("").to_pylist())
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
                 decoded = encoder.vocabulary.decode(np.frombuffer(b"".join(ids), "<u4"), bounds)
