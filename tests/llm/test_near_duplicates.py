@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tickerscope.llm import near_duplicates
 from tickerscope.llm.near_duplicates import Likeness, _rest, near_duplicate_groups, without_near_duplicates
 
 
@@ -90,3 +91,20 @@ def test_template_texts_are_not_paired_with_each_other(spark, tmp_path):
             "node long, text string")
         band = texts.selectExpr("node", "1L AS band", "node AS component")
         assert _rest(band, texts, Likeness(), stored).count() <= n
+
+
+def test_copies_are_compared_with_few_others(spark, tmp_path, monkeypatch):
+    pick = random.Random(8)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for i in range(300):  # made-up copies, each with three words of its own
+        copy = list(words)
+        for k in pick.sample(range(200), 3):
+            copy[k] = f"own{i}-{k}"
+        rows.append((i, " ".join(copy)))
+    monkeypatch.setattr(near_duplicates, "scratch_path",
+                        lambda _, name: f"{tmp_path}/{name}-{len(list(tmp_path.iterdir()))}")
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0}
+    compared = sum(spark.read.parquet(str(p)).count() for p in tmp_path.glob("pairs-*"))
+    assert 0 < compared <= 12 * len(rows)

@@ -7,8 +7,9 @@ differ, which estimates a high similarity closely and costs a few bytes.  Pairs
 that pass this are confirmed on the full sets.
 
 A group of copies never turns into all its pairs.  Equal sets are one node.
-Within a band, each text is compared with a few pivots, which link most of what
-belongs together.  Texts of a large band that are then still in different
+Within a band, each text is compared with one pivot, which links most of what
+belongs together, and those left out with a few texts of the band's largest
+component.  Texts of a large band that are then still in different
 components are paired only if they share one of their rarest shingles, early
 enough for the rest of both sets to reach the threshold; all near duplicates do.
 """
@@ -182,6 +183,21 @@ def _keyed(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
 
 
+def _near_sizes(a: str, b: str, rule: Likeness) -> Column:
+    """Whether sets of these sizes can be near duplicates at all."""
+    return 100 * F.least(a, b) >= rule.percent * F.greatest(a, b)
+
+
+def _strays(banded: DataFrame, pivots: list[Column], rule: Likeness) -> DataFrame:
+    """(a, b) of each band (band, node, size, component): texts outside its largest component with pivots inside."""
+    largest = banded.groupBy("band", "component") \
+        .agg(F.count("*").alias("n"), F.array_distinct(F.array(*pivots)).alias("pivots")) \
+        .groupBy("band").agg(F.max_by(F.struct("component", "pivots"), F.struct("n", "component")).alias("largest"))
+    return banded.join(largest, "band").where("component != largest.component") \
+        .withColumn("pivot", F.explode("largest.pivots")).where(_near_sizes("size", "pivot.size", rule)) \
+        .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+
+
 def _rest(banded: DataFrame, texts: DataFrame, rule: Likeness, stored) -> DataFrame:
     """(a, b) of different components of a band (band, node, component) that may be near duplicates.
 
@@ -251,7 +267,7 @@ def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
     firsts = signed.groupBy("set_a", "set_b").agg(F.min(F.struct("place", "node")).alias("first")) \
         .select("set_a", "set_b", "first.*")
     nodes = signed.join(firsts.select("node"), "node")
-    banded = nodes.select("node", F.explode("bands").alias("band"))
+    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
         .where("least < most").select("band")
     banded = stored(banded.join(shared, "band"), "bands")
@@ -265,10 +281,9 @@ def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
         """Those of the pairs (a, b) that are near duplicates."""
         a, b = (sketches.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"),
                                 F.col("sketch").alias(f"sketch_{x}")) for x in "ab")
-        least, most = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
         likely = pairs.distinct().join(a, "a").join(b, "b") \
             .where((_differing_bits("sketch_a", "sketch_b") <= rule.most_bits)
-                   & (100 * least >= rule.percent * most)) \
+                   & _near_sizes("size_a", "size_b", rule)) \
             .select("a", "b", F.pmod(F.xxhash64("a"), F.lit(SHARES)).alias("share"))
         likely = stored(likely, "pairs")
         # the text of b is sent once for all its partners in a share, not with each of them
@@ -289,12 +304,14 @@ def _grouped(docs: DataFrame, rule: Likeness) -> DataFrame:
         return stored(groups.join(roots, "component", "left")
                       .select("node", F.coalesce("root", "component").alias("component")), "groups")
 
-    pivots = banded.groupBy("band").agg(F.array_distinct(F.array(*[
-        F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(rule.pivots)])).alias("pivots"))
+    pivot = lambda k: F.min_by(F.struct("node", "size"), F.xxhash64("node", F.lit(k)))
+    first = banded.groupBy("band").agg(pivot(0).alias("pivot"))
     groups = joined(members.withColumn("component", F.col("node")), links(
-        banded.join(pivots, "band").select(F.col("node").alias("a"), F.explode("pivots").alias("b"))
-        .where("a != b")))
-    groups = joined(groups, links(_rest(banded.join(groups, "node"), texts, rule, stored)))
+        banded.join(first, "band").where((F.col("node") != F.col("pivot.node")) & _near_sizes("size", "pivot.size", rule))
+        .select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))))
+    groups = joined(groups, links(_strays(banded.join(groups, "node"),
+                                          [pivot(k) for k in range(1, rule.pivots)], rule)))
+    groups = joined(groups, links(_rest(banded.drop("size").join(groups, "node"), texts, rule, stored)))
 
     # a component goes by the node with the smallest doc_id
     of_set = firsts.join(groups, "node", "left") \
