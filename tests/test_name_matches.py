@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tickerscope import jobs
 from tickerscope.operators import similarity
 from tickerscope.plans import symbols
+from tickerscope.sources import csv_files
 
 FORMS = ["Pharma AG", "Bank AG", "Inc.", "Logistik GmbH"]
 STEMS = ["Nord", "Sola", "Meta", "Wasser", "Delta", "Grün"]
@@ -84,3 +85,35 @@ def test_stored_matches_are_read_back_without_keeping_them_in_memory(spark, tmp_
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(self) or self)
     assert jobs.load_symbols_snapshot_csv(spark, _stored_tables(spark, tmp_path)).count() > 0
     assert not kept
+
+
+def test_snapshot_lines_are_those_of_the_csv_writer(spark, tmp_path):
+    # made-up names that need quotes, keep their outer spaces or look like missing values
+    names = ['Nord, Bank', 'Nord "Bank"', " Nord Bank ", "Nord\nBank", "#Nord Bank", "Nord\\ Bank"]
+    companies = spark.createDataFrame([(n, f"00{i}") for i, n in enumerate(names)] + [("Nord", "")],
+                                      "Company_Name string, Company_ID string")
+    listings = spark.createDataFrame([(n, s, r, c) for n in names for s, r, c in
+                                      [("NA", None, ""), ("NULL", "", None), ("007", " x ", "a,b")]],
+                                     "Stock_Name string, Stock_Symbol string, Stock_Region string, Stock_Currency string")
+    rows = symbols.resolve_symbols_from_listings(companies, listings)
+    csv_files.write_csv(rows, str(tmp_path / "rows"))
+    csv_files.write_csv_lines(symbols.symbol_snapshot_lines(companies, listings), str(tmp_path / "lines"),
+                              symbols.SYMBOL_COLUMNS)
+    want, got = ([p.read_text() for p in (tmp_path / d).glob("part-*")] for d in ("rows", "lines"))
+    header = ",".join(symbols.SYMBOL_COLUMNS) + "\n"
+    assert all(text.startswith(header) for text in got if text)
+    assert sorted("".join(t.removeprefix(header) for t in got)) == sorted("".join(t.removeprefix(header) for t in want))
+    stored = csv_files.read_csv(spark, str(tmp_path / "lines"), csv_files.string_schema(symbols.SYMBOL_COLUMNS))
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_snapshot_without_matches_has_its_header(spark, tmp_path):
+    none = spark.createDataFrame([], "line string")
+    csv_files.write_csv_lines(none, str(tmp_path / "none"), ["a", "b"])
+    assert "".join(p.read_text() for p in (tmp_path / "none").glob("part-*")) == "a,b\n"
+    assert csv_files.read_csv(spark, str(tmp_path / "none"), csv_files.string_schema(["a", "b"])).isEmpty()
+
+
+def test_few_names_are_matched_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_LEFT_BLOCK", 5)
+    assert symbols.name_matches(*_tables(spark)).rdd.getNumPartitions() > 1

@@ -40,6 +40,8 @@ RARITY_BROADCAST_ROWS = 2_000_000
 
 #: Rows of each side that meet in one task, and rows it hands on at a time.
 LEFT_BLOCK, RIGHT_BLOCK = 10_000, 50_000
+#: Left blocks are made smaller, down to this, while there are fewer than two tasks per core.
+LEAST_LEFT_BLOCK = 500
 OUTPUT_ROWS = 50_000
 
 
@@ -152,7 +154,9 @@ def _match_blocks(left: DataFrame, right: DataFrame, threshold: float, strict: b
     Where both sides have ``bands``, only rows that share a band are matched.
     """
     left, right = (x.where(F.size("grams") > 0) for x in (left, right))
-    n_left, n_right = -(-left.count() // LEFT_BLOCK) or 1, -(-right.count() // RIGHT_BLOCK) or 1
+    n_rows, n_right = left.count(), -(-right.count() // RIGHT_BLOCK) or 1
+    busy = -(-2 * left.sparkSession.sparkContext.defaultParallelism // n_right)
+    n_left = max(1, -(-n_rows // LEFT_BLOCK), min(busy, n_rows // LEAST_LEFT_BLOCK))
 
     def block(df: DataFrame, n: int) -> Column:
         return F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int")

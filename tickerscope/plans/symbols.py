@@ -16,6 +16,7 @@ from tickerscope.functions.text import is_valid_key, percent_encode
 from tickerscope.operators import replies as rp
 from tickerscope.operators.ranking import top_n_per_group
 from tickerscope.operators.similarity import lsh_name_pairs, similar_name_pairs, trigram_set
+from tickerscope.sources.csv_files import csv_fields
 
 #: Candidates must score strictly above this to be kept.
 MATCH_THRESHOLD = 0.299
@@ -105,6 +106,19 @@ def resolve_symbols_from_listings(companies: DataFrame, listings: DataFrame,
     return name_matches(companies, listings, threshold, best).select(*SYMBOL_COLUMNS)
 
 
+def symbol_snapshot_lines(companies: DataFrame, listings: DataFrame,
+                          threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """The rows of :func:`resolve_symbols_from_listings` as comma CSV lines.
+
+    Matches outnumber companies and listings by far, so those are formatted before they meet.
+    """
+    ours, theirs = SYMBOL_COLUMNS[:2], SYMBOL_COLUMNS[2:]
+    left = _company_sets(companies).select(csv_fields(*ours).alias("company"), "grams")
+    right = _listing_sets(listings, *theirs).select(csv_fields(*theirs, start=False).alias("listing"), "grams")
+    pairs = similar_name_pairs(left, right, threshold)
+    return pairs.select(F.concat("company", "listing").alias("line"))
+
+
 def top_listing_matches(companies: DataFrame, listings: DataFrame, k: int = 5) -> DataFrame:
     """The k best-scoring listings per company row (score > 0), ranked.
 
