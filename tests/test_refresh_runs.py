@@ -6,7 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tickerscope.operators.mentions import match_mentions
 from tickerscope.operators.similarity import candidate_pairs, gram_rarity, jaccard, name_sets, similar_name_pairs
+from tickerscope.plans import insights
 from tickerscope.plans.insights import company_news_terms
 from tickerscope.plans.refresh_runs import read_log, refresh_dataset, requests_to_repeat
 from tickerscope.plans.schemas import RESPONSES_SCHEMA
@@ -119,6 +121,29 @@ def test_terms_are_those_that_other_news_lack(spark):
     assert got == [("Acme Motors", "eng", "recall", 1, 2, 1.386294), ("Acme Motors", "eng", "today", 2, 2, 0.0)]
 
 
+def test_words_are_counted_once_for_companies_found_in_the_same_articles(spark, monkeypatch):
+    watch = spark.createDataFrame([("Acme Motors", "Acme", None), ("Acme Bank", "ACME", "Acme recall"),
+                                   ("Acme", None, None), ("Sport", "Acme", "N/A")], "Company_Name string, "
+                                  "Alternative_Company_Name_1 string, Alternative_Company_Name_2 string")
+    black = spark.createDataFrame([(None,)], "Source_URI string")
+    texts = [("Acme", "motors bank recall"), ("acme recall", "motors"), ("Weather", "today"), ("Sport", "today")]
+    articles = spark.createDataFrame([(i, title, body, "eng", "news", "x", dt.date(2024, 2, 20))
+                                      for i, (title, body) in enumerate(texts)], "article_id long, title string, "
+                                     "body string, lang string, data_type string, source_uri string, date date")
+    searched = []
+    monkeypatch.setattr(insights, "match_mentions", lambda rows, aliases: searched.extend(
+        tuple(r) for r in aliases.collect()) or match_mentions(rows, aliases))
+    got = company_news_terms(watch, black, articles, n=2).collect()
+    assert sorted(searched) == [("acme", "acme"), ("acme|sport", "acme"), ("acme|sport", "sport")]
+    terms = {}
+    for r in sorted(got, key=lambda r: (r.Company_Name, r.term_rank)):
+        terms.setdefault(r.Company_Name, []).append((r.term, r.n_articles, r.score))
+    assert terms == {"Acme": [("motors", 2, 1.386294), ("recall", 2, 1.386294)],
+                     "Acme Bank": [("motors", 2, 1.386294)],
+                     "Acme Motors": [("recall", 2, 1.386294), ("bank", 1, 0.693147)],
+                     "Sport": [("motors", 2, 0.575364), ("recall", 2, 0.575364)]}
+
+
 def test_places_of_shared_trigrams_rule_out_pairs_but_no_match(spark):
     stems = ["north", "south", "solar", "metal", "water", "power", "grand", "delta"]
     names = [(f"{a} {b} ag",) for a in stems for b in stems if a != b] + [("ag",), ("solar",), ("",)]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerscope.functions.text import normalize_name
+from tickerscope.functions.text import normalize_name, pad_spaces
 from tickerscope.operators.asof import next_point
 from tickerscope.operators.mentions import company_aliases, match_mentions
 from tickerscope.operators.ranking import top_n_per_group
@@ -101,6 +101,19 @@ def news_day_returns(symbols: DataFrame, bars: DataFrame, watchlist: DataFrame,
         .select(*key, "Date", *counts, "price", change.alias("day_return"))
 
 
+def company_searches(aliases: DataFrame) -> DataFrame:
+    """(Company_Name, search, own): the aliases that decide what a company's search finds, and all its alias words.
+
+    An alias that holds another one as whole words finds nothing new: "acme motors" is
+    only found where "acme" is.  Companies with equal searches have the same articles.
+    """
+    def needed(alias: Column) -> Column:
+        return ~F.exists("aliases", lambda other: (other != alias) & pad_spaces(alias).contains(pad_spaces(other)))
+    words = F.array_distinct(F.flatten(F.transform("aliases", lambda alias: F.split(alias, " "))))
+    return aliases.groupBy("Company_Name").agg(F.collect_set("alias").alias("aliases")) \
+        .select("Company_Name", F.array_sort(F.filter("aliases", needed)).alias("search"), words.alias("own"))
+
+
 def company_news_terms(watchlist: DataFrame, blacklist: DataFrame, articles: DataFrame,
                        as_of=news.DEFAULT_AS_OF, n: int = 10) -> DataFrame:
     """Per company and language the ``n`` words that set its recent articles apart from all others.
@@ -108,27 +121,33 @@ def company_news_terms(watchlist: DataFrame, blacklist: DataFrame, articles: Dat
     A word's score is the number of the company's articles that have it, times the
     logarithm of how much more frequent it is there than in all eligible articles of
     the language; the company's own aliases don't count.  Articles are cut into
-    words where they are scanned and shuffled once, by id, for all counts.
+    words where they are scanned and shuffled once, by id, for all counts.  Words are
+    counted once for all companies whose aliases find the same articles.
     """
     texts = ("article_id", "lang", "title", "body")
     eligible = news.eligible_articles(articles.select(*texts, "date", "data_type", "source_uri"), blacklist, as_of)
     text = normalize_name(F.concat_ws(" ", "title", "body"))
     words = eligible.select("article_id", "lang", F.array_remove(F.array_distinct(F.split(text, " ")), "")
                             .alias("words")).dropDuplicates(["article_id"])
-    aliases = company_aliases(watchlist)
-    mentions = match_mentions(eligible, aliases).select("Company_Name", "article_id").join(words, "article_id")
+    companies = company_searches(company_aliases(watchlist)).withColumn("search", F.concat_ws("|", "search"))
+    searches = companies.select(F.col("search").alias("Company_Name"),
+                                F.explode(F.split("search", r"\|")).alias("alias")).distinct()
+    mentions = match_mentions(eligible, searches).select(F.col("Company_Name").alias("search"), "article_id") \
+        .join(words, "article_id")
 
     of_lang = words.groupBy("lang").agg(F.count("*").alias("all_articles"))
     of_word = words.select("lang", F.explode("words").alias("term")).groupBy("lang", "term") \
         .agg(F.count("*").alias("with_term"))
-    of_company = mentions.groupBy("Company_Name", "lang").agg(F.count("*").alias("mentioning"))
-    own = aliases.select("Company_Name", F.explode(F.split("alias", " ")).alias("term")).distinct()
-    found = mentions.select("Company_Name", "lang", F.explode("words").alias("term")) \
-        .groupBy("Company_Name", "lang", "term").agg(F.count("*").alias("n_articles")) \
-        .join(own, ["Company_Name", "term"], "left_anti") \
-        .join(of_word, ["lang", "term"]).join(of_company, ["Company_Name", "lang"]).join(of_lang, "lang")
+    of_search = mentions.groupBy("search", "lang").agg(F.count("*").alias("mentioning"))
+    found = mentions.select("search", "lang", F.explode("words").alias("term")) \
+        .groupBy("search", "lang", "term").agg(F.count("*").alias("n_articles")) \
+        .join(of_word, ["lang", "term"]).join(of_search, ["search", "lang"]).join(of_lang, "lang")
     share = (F.col("n_articles") / F.col("mentioning")) / (F.col("with_term") / F.col("all_articles"))
     scored = found.withColumn("score", F.round(F.col("n_articles") * F.log(share), 6))
-    ranked = top_n_per_group(scored, ["Company_Name", "lang"], [F.col("score").desc(), F.col("term").asc()], n,
-                             "term_rank")
+    order = [F.col("score").desc(), F.col("term").asc()]
+    # so many that n are left when a company's own words are taken out
+    most = n + (companies.agg(F.max(F.size("own"))).first()[0] or 0)
+    best = top_n_per_group(scored, ["search", "lang"], order, most, "place").drop("place")
+    others = best.join(companies, "search").where(~F.array_contains("own", F.col("term")))
+    ranked = top_n_per_group(others, ["Company_Name", "lang"], order, n, "term_rank")
     return ranked.select("Company_Name", "lang", "term", "term_rank", "n_articles", "score")
